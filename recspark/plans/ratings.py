@@ -145,21 +145,24 @@ def ratings_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_stage(build_sequences(_cleaned(spark, data_dir)), spark, "ratings/sequences")
 
 
-RATINGS_USER_FEATURES_SQL = f"""WITH {CLEANED_RATINGS_CTES},
-stats AS (
+USER_FEATURES_PART = """
+ustats AS (
   SELECT user_id, count(*) AS interaction_count, count(DISTINCT item_id) AS unique_items,
          min(rated_at) AS first_active, max(rated_at) AS last_active, avg(rating) AS avg_rating,
          coalesce(stddev_samp(rating), 0) AS std_rating, min(rating) AS min_rating, max(rating) AS max_rating,
          avg(label) AS positive_rate
-  FROM cleaned GROUP BY user_id)
-SELECT s.*, round_even((last_active - first_active) / 86400.0, 1) AS active_days,
-       CAST((interaction_count >= 20)::INT + (interaction_count >= 50)::INT + (interaction_count >= 100)::INT
-            + (interaction_count >= 200)::INT AS INTEGER) AS activity_tier,
-       CASE WHEN v.user_id IS NULL THEN NULL WHEN upper(trim(v.gender)) = 'M' THEN 1 ELSE 0 END AS gender_enc,
-       v.age, v.occupation
-FROM stats s LEFT JOIN viewers v USING (user_id)"""
-
-ITEM_FEATURES_CTES = f"""{CLEANED_RATINGS_CTES},
+  FROM cleaned GROUP BY user_id),
+user_features AS (
+  SELECT s.*, round_even((last_active - first_active) / 86400.0, 1) AS active_days,
+         CAST((interaction_count >= 20)::INT + (interaction_count >= 50)::INT + (interaction_count >= 100)::INT
+              + (interaction_count >= 200)::INT AS INTEGER) AS activity_tier,
+         CASE WHEN v.user_id IS NULL THEN NULL WHEN upper(trim(v.gender)) = 'M' THEN 1 ELSE 0 END AS gender_enc,
+         v.age, v.occupation
+  FROM ustats s LEFT JOIN viewers v USING (user_id))"""
+
+RATINGS_USER_FEATURES_SQL = f"WITH {CLEANED_RATINGS_CTES},{USER_FEATURES_PART}\nSELECT * FROM user_features"
+
+ITEM_FEATURES_PART = """
 stats AS (
   SELECT item_id, count(*) AS play_count, count(DISTINCT user_id) AS unique_users, avg(rating) AS avg_rating,
          coalesce(stddev_samp(rating), 0) AS std_rating, avg(label) AS ctr_proxy
@@ -172,7 +175,7 @@ tiered AS (
                    AS INTEGER) AS popularity_tier
   FROM stats s, edges),
 side AS (
-  SELECT item_id, CAST(nullif(regexp_extract(title, '\\((\\d{{4}})\\)', 1), '') AS DOUBLE) AS year,
+  SELECT item_id, CAST(nullif(regexp_extract(title, '\\((\\d{4})\\)', 1), '') AS DOUBLE) AS year,
          list_sort(list_distinct(list_filter(string_split(genres, '|'),
                                              lambda t: t <> '(no genres listed)' AND t <> ''))) AS genres
   FROM titles),
@@ -182,9 +185,10 @@ item_features AS (
          coalesce(year, (SELECT quantile_cont(year, 0.5) FROM joined)) AS year, genres
   FROM joined)"""
 
+ITEM_FEATURES_CTES = f"{CLEANED_RATINGS_CTES},{ITEM_FEATURES_PART}"
 RATINGS_ITEM_FEATURES_SQL = f"WITH {ITEM_FEATURES_CTES}\nSELECT * FROM item_features"
 
-SEQUENCES_CTES = f"""{CLEANED_RATINGS_CTES},
+SEQUENCES_PART = """
 recent AS (
   SELECT user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC NULLS FIRST,
                                               item_id DESC) AS r
@@ -200,6 +204,7 @@ sequences AS (
          CAST(len(coalesce(pos_seq, []::BIGINT[])) AS INTEGER) AS pos_seq_len
   FROM a LEFT JOIN p USING (user_id))"""
 
+SEQUENCES_CTES = f"{CLEANED_RATINGS_CTES},{SEQUENCES_PART}"
 RATINGS_SEQUENCES_SQL = f"WITH {SEQUENCES_CTES}\nSELECT * FROM sequences"
 
 
@@ -324,3 +329,203 @@ bins AS (SELECT entity, CAST(b AS INTEGER) AS bin, mn, mx, median FROM stats, ra
 SELECT b.entity, b.bin, b.mn + b.bin * ((b.mx - b.mn) / 50.0) AS lo, b.mn + (b.bin + 1) * ((b.mx - b.mn) / 50.0) AS hi,
        (SELECT count(*) FROM binned x WHERE x.entity = b.entity AND x.bin = b.bin) AS cnt, b.median
 FROM bins b"""
+
+
+# --------------------------------------------------------------------------- samples and store
+
+def _train_test(spark: SparkSession, cleaned: DataFrame) -> DataFrame:
+    return split_tables(spark, cleaned)
+
+
+def build_negatives(train: DataFrame, cleaned: DataFrame, seed: int = 42) -> DataFrame:
+    """Four unseen items per positive train rating, half uniform, half by popularity (T4)."""
+    from recspark.operators.sampling import negatives_per_positive
+    positives = train.where(F.col("label") == 1).select("user_id", "item_id", "rated_at", F.col("line_no").alias("_pid"))
+    drawn = negatives_per_positive(positives, train, cleaned, hot_pool(cleaned), ratio=4, seed=seed)
+    return drawn.join(positives.select("_pid", "rated_at"), "_pid").select(
+        "user_id", "item_id", F.lit(0.0).alias("rating"), F.lit(0).cast("int").alias("label"), "rated_at",
+        F.col("_pid").alias("src_line_no"))
+
+
+def ratings_negative_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four sampled unseen items per positive training rating, as labelled negatives."""
+    cleaned = _cleaned(spark, data_dir)
+    split = _train_test(spark, cleaned)
+    return build_negatives(split.where(F.col("split") == "train"), cleaned)
+
+
+def _feature_tables(spark: SparkSession, data_dir: str, cleaned: DataFrame):
+    users = write_stage(build_user_features(cleaned, read_table(spark, data_dir, "viewers")), spark,
+                        "ratings/user_features")
+    items = write_stage(build_item_features(cleaned, read_table(spark, data_dir, "titles")), spark,
+                        "ratings/item_features")
+    seqs = write_stage(build_sequences(cleaned), spark, "ratings/sequences")
+    return users, items, seqs
+
+
+SAMPLE_BASE = ["user_id", "item_id", "rating", "label", "rated_at"]
+
+
+def attach_features(samples: DataFrame, users: DataFrame, items: DataFrame, seqs: DataFrame) -> DataFrame:
+    """Left-join user, item and sequence features; the item's rating stats get an ``_i`` suffix (T7)."""
+    items = items.withColumnsRenamed({"avg_rating": "avg_rating_i", "std_rating": "std_rating_i"})
+    return (samples.join(users, "user_id", "left").join(items, "item_id", "left")
+            .join(seqs, "user_id", "left"))
+
+
+FEATURE_ORDER = (USER_FEATURE_COLUMNS[1:] + ["play_count", "unique_users", "avg_rating_i", "std_rating_i",
+                                             "ctr_proxy", "popularity_tier", "year", "genres",
+                                             "all_seq", "pos_seq", "seq_len", "pos_seq_len"])
+
+
+def ratings_training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed positive train ratings plus sampled negatives, with features; writes the table."""
+    from recspark.operators.sampling import seeded_shuffle
+    cleaned = _cleaned(spark, data_dir)
+    split = _train_test(spark, cleaned)
+    train = split.where(F.col("split") == "train")
+    negatives = build_negatives(train, cleaned)
+    rows = (train.where(F.col("label") == 1).select(*SAMPLE_BASE, F.lit(False).alias("sampled"))
+            .unionByName(negatives.select(*SAMPLE_BASE, F.lit(True).alias("sampled"))))
+    users, items, seqs = _feature_tables(spark, data_dir, cleaned)
+    out = attach_features(rows, users, items, seqs).select(*SAMPLE_BASE, "sampled", *FEATURE_ORDER)
+    return write_stage(seeded_shuffle(out), spark, "ratings/training_samples")
+
+
+def ratings_test_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every held-out rating with features attached and no sampled negatives; writes the table."""
+    cleaned = _cleaned(spark, data_dir)
+    split = _train_test(spark, cleaned)
+    test = split.where(F.col("split") == "test").select(*SAMPLE_BASE)
+    users, items, seqs = _feature_tables(spark, data_dir, cleaned)
+    out = attach_features(test, users, items, seqs).select(*SAMPLE_BASE, *FEATURE_ORDER)
+    return write_stage(out, spark, "ratings/test_samples")
+
+
+def publish_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User, item and sequence features as one keyed store, partitioned by kind; replaces the earlier one."""
+    from recspark.sources.store import publish_features
+    users, items, seqs = _feature_tables(spark, data_dir, _cleaned(spark, data_dir))
+    store = publish_features(users, items, seqs)
+    written = write_stage(store, spark, "ratings/feature_store", partition_by=["kind"])
+    return written.select("key", "kind", "entity_id", "features", "all_seq", "pos_seq", "seq_len")
+
+
+def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature-store records of every user who was served an impression."""
+    from recspark.sources.store import lookup_features
+    store = publish_feature_store(spark, data_dir)
+    served = read_table(spark, data_dir, "impressions").select("user_id")
+    return lookup_features(store, served)
+
+
+def ratings_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Output sizes of the ratings job chain, from raw log to feature store, one metric per row."""
+    raw = read_table(spark, data_dir, "rating_log")
+    cleaned = _cleaned(spark, data_dir)
+    split = _train_test(spark, cleaned)
+    users, items, seqs = _feature_tables(spark, data_dir, cleaned)
+    from recspark.sources.store import publish_features
+    store = publish_features(users, items, seqs)
+    parts = [
+        raw.agg(F.count(F.lit(1)).cast("double").alias("value")).withColumn("metric", F.lit("raw_rows")),
+        cleaned.agg(F.count(F.lit(1)).cast("double").alias("value")).withColumn("metric", F.lit("cleaned_rows")),
+        cleaned.agg(F.count_distinct("user_id").cast("double").alias("value")).withColumn("metric", F.lit("users")),
+        cleaned.agg(F.count_distinct("item_id").cast("double").alias("value")).withColumn("metric", F.lit("items")),
+        split.where(F.col("split") == "test").agg(F.count(F.lit(1)).cast("double").alias("value"))
+        .withColumn("metric", F.lit("test_rows")),
+        spark.range(1).select(F.lit(float(len(users.columns))).alias("value"),
+                              F.lit("user_feature_columns").alias("metric")),
+        spark.range(1).select(F.lit(float(len(items.columns))).alias("value"),
+                              F.lit("item_feature_columns").alias("metric")),
+        store.agg(F.count(F.lit(1)).cast("double").alias("value")).withColumn("metric", F.lit("store_keys")),
+        seqs.agg(F.avg("seq_len").alias("value")).withColumn("metric", F.lit("mean_seq_len")),
+        seqs.agg(F.avg("pos_seq_len").alias("value")).withColumn("metric", F.lit("mean_pos_seq_len")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("metric", F.col("value").cast("double"))
+
+
+SPLIT_PART = """
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rated_at ASC NULLS LAST, item_id) - 1 AS pos,
+         count(*) OVER (PARTITION BY user_id) AS n
+  FROM cleaned),
+split AS (
+  SELECT *, CASE WHEN pos < greatest(1, floor(n * 0.8)) THEN 'train' ELSE 'test' END AS split FROM ordered)"""
+
+RATINGS_TEST_SAMPLES_SQL = f"""WITH {CLEANED_RATINGS_CTES},{USER_FEATURES_PART},{ITEM_FEATURES_PART},{SEQUENCES_PART},
+{SPLIT_PART}
+SELECT t.user_id, t.item_id, t.rating, t.label, t.rated_at, u.interaction_count, u.unique_items, u.first_active,
+       u.last_active, u.avg_rating, u.std_rating, u.min_rating, u.max_rating, u.positive_rate, u.active_days,
+       u.activity_tier, u.gender_enc, u.age, u.occupation, i.play_count, i.unique_users, i.avg_rating AS avg_rating_i,
+       i.std_rating AS std_rating_i, i.ctr_proxy, i.popularity_tier, i.year, i.genres, q.all_seq, q.pos_seq, q.seq_len,
+       q.pos_seq_len
+FROM split t LEFT JOIN user_features u USING (user_id) LEFT JOIN item_features i USING (item_id)
+     LEFT JOIN sequences q USING (user_id)
+WHERE t.split = 'test'"""
+
+RATINGS_RUN_SUMMARY_SQL = f"""WITH {CLEANED_RATINGS_CTES},{USER_FEATURES_PART},{ITEM_FEATURES_PART},{SEQUENCES_PART},
+{SPLIT_PART}
+SELECT 'raw_rows' AS metric, CAST((SELECT count(*) FROM rating_log) AS DOUBLE) AS value
+UNION ALL SELECT 'cleaned_rows', (SELECT count(*) FROM cleaned)
+UNION ALL SELECT 'users', (SELECT count(DISTINCT user_id) FROM cleaned)
+UNION ALL SELECT 'items', (SELECT count(DISTINCT item_id) FROM cleaned)
+UNION ALL SELECT 'test_rows', (SELECT count(*) FROM split WHERE split = 'test')
+UNION ALL SELECT 'user_feature_columns', 15
+UNION ALL SELECT 'item_feature_columns', 9
+UNION ALL SELECT 'store_keys', (SELECT count(*) FROM user_features) + (SELECT count(*) FROM item_features)
+                               + (SELECT count(*) FROM sequences)
+UNION ALL SELECT 'mean_seq_len', (SELECT avg(seq_len) FROM sequences)
+UNION ALL SELECT 'mean_pos_seq_len', (SELECT avg(pos_seq_len) FROM sequences)"""
+
+_STORE_PART = """
+user_rows AS (
+  SELECT 'user:' || user_id AS key, 'user' AS kind, user_id AS entity_id,
+         map_from_entries(list_filter([
+           {'k': 'interaction_count', 'v': round_even(interaction_count::DOUBLE, 6)},
+           {'k': 'unique_items', 'v': round_even(unique_items::DOUBLE, 6)},
+           {'k': 'first_active', 'v': round_even(first_active::DOUBLE, 6)},
+           {'k': 'last_active', 'v': round_even(last_active::DOUBLE, 6)},
+           {'k': 'avg_rating', 'v': round_even(avg_rating, 6)},
+           {'k': 'std_rating', 'v': round_even(std_rating, 6)},
+           {'k': 'min_rating', 'v': round_even(min_rating, 6)},
+           {'k': 'max_rating', 'v': round_even(max_rating, 6)},
+           {'k': 'positive_rate', 'v': round_even(positive_rate, 6)},
+           {'k': 'active_days', 'v': round_even(active_days, 6)},
+           {'k': 'activity_tier', 'v': round_even(activity_tier::DOUBLE, 6)},
+           {'k': 'gender_enc', 'v': round_even(gender_enc::DOUBLE, 6)},
+           {'k': 'age', 'v': round_even(age::DOUBLE, 6)},
+           {'k': 'occupation', 'v': round_even(occupation::DOUBLE, 6)}], lambda e: e.v IS NOT NULL)) AS features,
+         CAST(NULL AS BIGINT[]) AS all_seq, CAST(NULL AS BIGINT[]) AS pos_seq, CAST(NULL AS INTEGER) AS seq_len
+  FROM user_features),
+item_rows AS (
+  SELECT 'item:' || item_id, 'item', item_id,
+         map_from_entries(list_concat(list_filter([
+           {'k': 'play_count', 'v': round_even(play_count::DOUBLE, 6)},
+           {'k': 'unique_users', 'v': round_even(unique_users::DOUBLE, 6)},
+           {'k': 'avg_rating', 'v': round_even(avg_rating, 6)},
+           {'k': 'std_rating', 'v': round_even(std_rating, 6)},
+           {'k': 'ctr_proxy', 'v': round_even(ctr_proxy, 6)},
+           {'k': 'popularity_tier', 'v': round_even(popularity_tier::DOUBLE, 6)},
+           {'k': 'year', 'v': round_even(year, 6)}], lambda e: e.v IS NOT NULL),
+           list_transform(genres, lambda g: {'k': 'genre_' || g, 'v': 1.0}))),
+         CAST(NULL AS BIGINT[]), CAST(NULL AS BIGINT[]), CAST(NULL AS INTEGER)
+  FROM item_features),
+seq_rows AS (
+  SELECT 'seq:' || user_id, 'seq', user_id, MAP {}::MAP(VARCHAR, DOUBLE), all_seq, pos_seq, seq_len FROM sequences),
+store AS (SELECT * FROM user_rows UNION ALL SELECT * FROM item_rows UNION ALL SELECT * FROM seq_rows)"""
+
+PUBLISH_FEATURE_STORE_SQL = f"""WITH {CLEANED_RATINGS_CTES},{USER_FEATURES_PART},{ITEM_FEATURES_PART},{SEQUENCES_PART},
+{_STORE_PART}
+SELECT * FROM store"""
+
+FEATURE_LOOKUP_SQL = f"""WITH {CLEANED_RATINGS_CTES},{USER_FEATURES_PART},{ITEM_FEATURES_PART},{SEQUENCES_PART},
+{_STORE_PART},
+ids AS (SELECT DISTINCT user_id FROM impressions)
+SELECT i.user_id, u.features IS NOT NULL AS found, coalesce(u.features, MAP {{}}::MAP(VARCHAR, DOUBLE)) AS features,
+       coalesce(s.all_seq, []::BIGINT[]) AS all_seq, CAST(len(coalesce(s.all_seq, []::BIGINT[])) AS INTEGER) AS seq_len
+FROM ids i LEFT JOIN store u ON u.kind = 'user' AND u.entity_id = i.user_id
+           LEFT JOIN store s ON s.kind = 'seq' AND s.entity_id = i.user_id"""

@@ -339,3 +339,65 @@ counts AS (SELECT user_id, count(*) AS n FROM j GROUP BY user_id)
 SELECT s.user_id, coalesce(p.vec, list_transform(range(64), lambda x: 0.0)) AS vec,
        CAST(coalesce(c.n, 0) AS INTEGER) AS hist_items
 FROM watch_seqs s LEFT JOIN pooled p USING (user_id) LEFT JOIN counts c USING (user_id)"""
+
+
+# --------------------------------------------------------------------------- samples
+
+POOL_SIZE = 2000
+NEGATIVE_RATIO = 4
+
+
+def build_watch_negatives(train: DataFrame, cleaned: DataFrame, seed: int = 42) -> DataFrame:
+    """Per user with n train rows, floor(n * 4 / 2) unseen items uniformly and as many from the popular pool (T5)."""
+    from recspark.operators.sampling import draw_distinct
+    from recspark.plans.ratings import hot_pool
+    per_user = train.groupBy("user_id").agg(
+        F.floor(F.count(F.lit(1)) * NEGATIVE_RATIO / 2).cast("long").alias("k"),
+        F.max("timestamp_unix").alias("timestamp_unix"))
+    seen = train.select("user_id", "item_id")
+    pool = hot_pool(cleaned, POOL_SIZE).select("item_id")
+    uniform = draw_distinct(per_user.select("user_id", "k"), cleaned.select("item_id"), seen, seed, "uniform") \
+        .withColumn("source", F.lit("uniform"))
+    popular = draw_distinct(per_user.select("user_id", "k"), pool, seen, seed, "pool") \
+        .withColumn("source", F.lit("pool"))
+    drawn = uniform.unionByName(popular)
+    return drawn.join(per_user.select("user_id", "timestamp_unix"), "user_id").select(
+        "user_id", "item_id", F.lit(0.0).alias("watch_ratio"), F.lit(0).cast("int").alias("label"),
+        "timestamp_unix", "source")
+
+
+def watch_negative_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unseen items per user drawn uniformly and from the popular pool, as implicit negatives."""
+    cleaned = _cleaned(spark, data_dir)
+    split = holdout_table(spark, data_dir, cleaned)
+    return build_watch_negatives(split.where(F.col("split") == "train"), cleaned)
+
+
+TRAIN_COLUMNS = ["user_id", "item_id", "watch_ratio", "label", "timestamp_unix"]
+
+
+def training_rows(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
+    from recspark.operators.sampling import seeded_shuffle
+    cleaned = cleaned if cleaned is not None else _cleaned(spark, data_dir)
+    split = holdout_table(spark, data_dir, cleaned)
+    train = split.where(F.col("split") == "train")
+    negatives = build_watch_negatives(train, cleaned)
+    rows = train.select(*TRAIN_COLUMNS, F.lit(False).alias("sampled")).unionByName(
+        negatives.select(*TRAIN_COLUMNS, F.lit(True).alias("sampled")))
+    return write_stage(seeded_shuffle(rows), spark, "watch/training_samples")
+
+
+def watch_training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observed train row plus the sampled negatives, in a seeded shuffle; writes the table."""
+    return training_rows(spark, data_dir)
+
+
+def embeddings_from_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item vectors rebuilt from their flat per-dimension export (a lossless round trip)."""
+    from recspark.sources.store import embeddings_from_wide as from_wide
+    from recspark.sources.store import embeddings_to_wide
+    wide = embeddings_to_wide(read_table(spark, data_dir, "item_vecs"), "item_id", "item_emb", VEC_DIM)
+    return from_wide(wide, "item_id", "item_emb")
+
+
+EMBEDDINGS_FROM_WIDE_SQL = "SELECT item_id, vec FROM item_vecs"

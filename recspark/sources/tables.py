@@ -53,9 +53,28 @@ def write_stage(df: DataFrame, spark: SparkSession, name: str, partition_by: lis
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    # the declared schema lets an empty result read back as an empty table
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def read_stage(spark: SparkSession, name: str) -> DataFrame:
     """Scan a stage table written earlier by :func:`write_stage`."""
     return spark.read.parquet(output_path(spark, name))
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Cut the lineage of an intermediate result that later steps read several times.
+
+    Uses ``checkpoint()`` into the cluster's checkpoint folder when the
+    session names one (``spark.checkpoint.dir``); otherwise writes the rows as
+    a work table below the output root. Either way the data sit on shared
+    storage, so a lost executor does not force recomputing the whole chain.
+    """
+    from recspark.session import checkpoint_root
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return df.checkpoint(eager=True)
+    return write_stage(df, spark, f"_work/{name}")
