@@ -165,3 +165,75 @@ def user_ctr_ndcg(scored: DataFrame, k: int = 10, user_col: str = "user_id") ->
     return out.select(user_col, F.col("rows").cast("long"), "ctr",
                       F.when(idcg > 0, F.coalesce("_dcg", F.lit(0.0)) / idcg).otherwise(F.lit(0.0))
                       .alias(f"ndcg_{k}"))
+
+
+def retrieval_metrics(recs: DataFrame, positives: DataFrame, users: DataFrame, ks: Sequence[int] = (10, 20, 50),
+                      group: Sequence[str] = ()) -> DataFrame:
+    """Recall, hit rate and NDCG at each k over the given users (E1-E3).
+
+    ``recs`` has user_id, rank, item_id (plus ``group`` columns);
+    ``positives`` distinct (user_id, item_id) held-out positives; ``users``
+    the users to count (with ``group`` columns). A counted user without
+    recommendations scores 0. The ideal DCG has min(positives, k) hits.
+    """
+    group = list(group)
+    pos = positives.select("user_id", "item_id").distinct()
+    counted = users.select(*group, "user_id").distinct().join(pos.select("user_id").distinct(), "user_id")
+    n_pos = pos.groupBy("user_id").agg(F.count(F.lit(1)).alias("_npos"))
+    hits = recs.select(*group, "user_id", "item_id", "rank").join(pos, ["user_id", "item_id"])
+    ks_col = F.explode(F.array(*[F.lit(k) for k in ks])).alias("k")
+    per_hit = hits.select(*group, "user_id", "rank", ks_col).where(F.col("rank") <= F.col("k")).groupBy(
+        *group, "user_id", "k").agg(F.count(F.lit(1)).alias("_hits"),
+                                    F.sum(1.0 / F.log2(F.col("rank") + 1.0)).alias("_dcg"))
+    base = counted.join(n_pos, "user_id").select(*group, "user_id", "_npos", ks_col)
+    per_user = base.join(per_hit, [*group, "user_id", "k"], "left").fillna({"_hits": 0, "_dcg": 0.0})
+    idcg = F.lit(0.0)
+    for k in ks:
+        idcg = F.when(F.col("k") == k, ideal_dcg(F.col("_npos"), k)).otherwise(idcg)
+    per_user = per_user.withColumn("_idcg", idcg)
+    return per_user.groupBy(*group, "k").agg(
+        F.count(F.lit(1)).alias("users"), F.avg(F.col("_hits") / F.col("_npos")).alias("recall"),
+        F.avg((F.col("_hits") > 0).cast("double")).alias("hit_rate"),
+        F.avg(F.col("_dcg") / F.col("_idcg")).alias("ndcg")).select(
+        *group, F.col("k").cast("int"), F.col("users").cast("long"), "recall", "hit_rate", "ndcg")
+
+
+def _infonce(temperature: float):
+    import numpy as np
+    import pandas as pd
+
+    def run(pdf):
+        m = len(pdf)
+        if m < 2:
+            return pd.DataFrame({"batch": pd.Series(dtype="int64"), "m": pd.Series(dtype="int64"),
+                                 "loss": pd.Series(dtype="float64")})
+        u = np.vstack([np.asarray(v, dtype=np.float64) for v in pdf["uvec"]])
+        v = np.vstack([np.asarray(x, dtype=np.float64) for x in pdf["ivec"]])
+        logits = u @ v.T / temperature
+
+        def ce(mat):
+            mx = mat.max(axis=1, keepdims=True)
+            lse = mx[:, 0] + np.log(np.exp(mat - mx).sum(axis=1))
+            return float(np.mean(lse - np.diag(mat)))
+
+        loss = (ce(logits) + ce(logits.T)) / 2.0
+        return pd.DataFrame({"batch": [int(pdf["batch"].iloc[0])], "m": [m], "loss": [loss]})
+    return run
+
+
+def contrastive_loss(pairs: DataFrame, batch_size: int = 1024, temperature: float = 0.07) -> DataFrame:
+    """Symmetric in-batch InfoNCE over consecutive batches of (user, item) pairs (E5).
+
+    ``pairs`` has user_id, item_id, uvec and ivec. Pairs are ordered by
+    user then item and cut into batches of ``batch_size``; each batch is one
+    bounded group scored with a NumPy matrix product. Batches with fewer than
+    two pairs are skipped and the rest weigh equally.
+    """
+    pos = with_group_positions(pairs, [], ["user_id", "item_id"], pos_col="_pos")
+    batched = pos.withColumn("batch", F.floor(F.col("_pos") / batch_size).cast("long"))
+    per_batch = batched.groupBy("batch").applyInPandas(_infonce(temperature), "batch long, m long, loss double")
+    total = pairs.agg(F.count(F.lit(1)).alias("pairs"))
+    agg = per_batch.agg(F.count(F.lit(1)).alias("batches"), F.avg("loss").alias("loss"))
+    from recspark.operators.common import with_scalars
+    return with_scalars(total, agg).select(F.col("pairs").cast("long"),
+                                           F.coalesce("batches", F.lit(0)).cast("long").alias("batches"), "loss")
