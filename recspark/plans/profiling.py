@@ -59,8 +59,9 @@ def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def watch_ratio_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw watch ratios clipped to [0, 3] in 60 equal-width density bins."""
     log = read_table(spark, data_dir, "watch_log")
-    clipped = log.select(F.least(F.greatest(F.col("watch_ratio"), F.lit(0.0)), F.lit(3.0)).alias("r")).where(
-        F.col("r").isNotNull() & ~F.isnan("r"))
+    # greatest/least skip nulls, so missing values are dropped before the clip
+    present = log.where(F.col("watch_ratio").isNotNull() & ~F.isnan("watch_ratio"))
+    clipped = present.select(F.least(F.greatest(F.col("watch_ratio"), F.lit(0.0)), F.lit(3.0)).alias("r"))
     return Q.density(Q.histogram(spark, clipped, "r", 60))
 
 

@@ -141,14 +141,21 @@ def attention_pool_rows(spark: SparkSession, data_dir: str, inputs: DataFrame, i
     per_user = hist.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("_p", "_s"))).alias("_h")) \
         .select("user_id", F.transform("_h", lambda h: h["_s"]).alias("_hist"))
     rows = inputs.select("user_id", "item_id", "item_vec").join(per_user, "user_id", "left")
-    scores = F.transform("_hist", lambda s: EN.dot(s, F.col("item_vec")))
-    top = F.array_max(scores)
-    weights = F.transform(scores, lambda a: F.exp(a - top))
-    norm = F.aggregate(weights, F.lit(0.0), lambda acc, x: acc + x)
-    pooled = F.aggregate(F.arrays_zip(F.col("_hist").alias("s"), weights.alias("w")), EN.zeros(W.VEC_DIM),
-                         lambda acc, e: F.zip_with(acc, e["s"], lambda a, x: a + x * e["w"] / norm))
+    # each step is its own projection, so every array is computed once per row
+    # rather than re-derived inside the next step's lambdas
+    scored = rows.select("user_id", "item_id", "_hist",
+                         F.transform("_hist", lambda s: EN.dot(s, F.col("item_vec"))).alias("_a"))
+    shifted = scored.select("user_id", "item_id", "_hist",
+                            F.transform("_a", lambda a: F.exp(a - F.array_max("_a"))).alias("_e"))
+    summed = shifted.select("user_id", "item_id", "_hist", "_e",
+                            F.aggregate("_e", F.lit(0.0), lambda acc, x: acc + x).alias("_z"))
+    weighted = summed.select("user_id", "item_id", "_hist",
+                             F.transform("_e", lambda x: x / F.col("_z")).alias("_w"))
+    pooled = F.aggregate(F.arrays_zip(F.col("_hist").alias("s"), F.col("_w").alias("w")), EN.zeros(W.VEC_DIM),
+                         lambda acc, e: F.zip_with(acc, e["s"], lambda a, x: a + x * e["w"]))
     has_hist = F.coalesce(F.size("_hist"), F.lit(0)) > 0
-    return rows.select("user_id", "item_id", F.when(has_hist, pooled).otherwise(EN.zeros(W.VEC_DIM)).alias("pooled"))
+    return weighted.select("user_id", "item_id",
+                           F.when(has_hist, pooled).otherwise(EN.zeros(W.VEC_DIM)).alias("pooled"))
 
 
 def attention_pool(spark: SparkSession, data_dir: str) -> DataFrame:
