@@ -237,3 +237,19 @@ def contrastive_loss(pairs: DataFrame, batch_size: int = 1024, temperature: floa
     from recspark.operators.common import with_scalars
     return with_scalars(total, agg).select(F.col("pairs").cast("long"),
                                            F.coalesce("batches", F.lit(0)).cast("long").alias("batches"), "loss")
+
+
+def compare_strategies(results: dict[str, DataFrame], baseline: str) -> DataFrame:
+    """Metrics of several retrieval strategies at one k, with percent recall lift over ``baseline`` (E4).
+
+    Each value of ``results`` is a one-k output of :func:`retrieval_metrics`.
+    The lift is 0 when the baseline recall is 0 or missing.
+    """
+    from recspark.operators.common import union_all, with_scalars
+    tagged = union_all([df.select(F.lit(name).alias("strategy"), "users", "recall", "hit_rate", "ndcg")
+                        for name, df in results.items()])
+    base = tagged.where(F.col("strategy") == baseline).select(F.col("recall").alias("_base"))
+    lift = F.when(F.col("_base") > 0, F.lit(100.0) * (F.col("recall") - F.col("_base")) / F.col("_base")) \
+        .otherwise(F.lit(0.0))
+    return with_scalars(tagged, base).select("strategy", F.coalesce("users", F.lit(0)).cast("long").alias("users"),
+                                             "recall", "hit_rate", "ndcg", lift.alias("lift_pct"))

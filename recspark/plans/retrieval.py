@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from recspark.operators import encoding as EN
 from recspark.operators import metrics as M
 from recspark.operators import retrieval as RT
+from recspark.operators import similarity as SIM
 from recspark.plans import watch as W
 from recspark.sources.tables import read_table, write_stage
 
 RECALL_K = 200
 BASELINE_K = 50
 EVAL_KS = (10, 20, 50)
+SIMILAR_K = 50
+COMPARE_K = 20
 
 
 def candidates(spark: SparkSession, data_dir: str, k: int = RECALL_K) -> DataFrame:
@@ -217,3 +220,109 @@ FROM holdout h LEFT JOIN idx USING (item_id) LEFT JOIN uf ON uf.user_id = h.user
      LEFT JOIN user_vecs u ON u.user_id = h.user_id LEFT JOIN item_vecs i ON i.item_id = h.item_id
      LEFT JOIN seqs s ON s.user_id = h.user_id
 WHERE h.split = 'test'"""
+
+
+# --------------------------------------------------------------------------- item-to-item retrieval
+
+def train_positive_pairs(split: DataFrame) -> DataFrame:
+    return split.where((F.col("split") == "train") & (F.col("label") == 1)).select("user_id", "item_id").distinct()
+
+
+def neighbor_table(spark: SparkSession, data_dir: str, split: DataFrame | None = None) -> DataFrame:
+    split = split if split is not None else _holdout(spark, data_dir)
+    out = SIM.item_similarity(train_positive_pairs(split), SIMILAR_K)
+    return write_stage(out, spark, "retrieval/item_neighbors")
+
+
+def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's 50 most similar items by cosine co-occurrence of positive train watches; writes the table."""
+    return neighbor_table(spark, data_dir)
+
+
+def i2i_candidates(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None,
+                   split: DataFrame | None = None) -> DataFrame:
+    cleaned = cleaned if cleaned is not None else W.clean_watch(spark, data_dir)
+    split = split if split is not None else W.holdout_table(spark, data_dir, cleaned)
+    neighbors = neighbor_table(spark, data_dir, split)
+    return SIM.i2i_recall(W.sequence_table(spark, data_dir, cleaned), neighbors, RECALL_K)
+
+
+def i2i_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, 200 candidates scored by summed similarity to the items of the positive history."""
+    return i2i_candidates(spark, data_dir)
+
+
+def compare_retrievers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vector, item-to-item and popularity retrieval at 20, with recall lift over the popular baseline (E4)."""
+    cleaned = W.clean_watch(spark, data_dir)
+    split = W.holdout_table(spark, data_dir, cleaned)
+    pos = test_positives(split)
+    pos_users = pos.select("user_id").distinct()
+    vec_users = read_table(spark, data_dir, "user_vecs").select("user_id")
+    test_users = split.where(F.col("split") == "test").select("user_id")
+    strategies = {
+        "vector": (candidates(spark, data_dir), vec_users),
+        "i2i": (i2i_candidates(spark, data_dir, cleaned, split), pos_users),
+        "popular": (RT.popular_recall(split.where(F.col("split") == "train"), test_users, BASELINE_K), pos_users),
+    }
+    return M.compare_strategies({name: M.retrieval_metrics(recs, pos, users, (COMPARE_K,))
+                                 for name, (recs, users) in strategies.items()}, "popular")
+
+
+ITEM_SIMILARITY_CTES = f"""{W.HOLDOUT_CTES},
+tp AS (SELECT DISTINCT user_id, item_id FROM holdout WHERE split = 'train' AND label = 1),
+n AS (SELECT item_id, count(*) AS n FROM tp GROUP BY item_id),
+co AS (SELECT a.item_id, b.item_id AS neighbor_id, count(*) AS co
+       FROM tp a JOIN tp b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY 1, 2),
+sims AS (SELECT co.item_id, neighbor_id, co, co / sqrt(CAST(n1.n AS DOUBLE) * n2.n) AS sim
+         FROM co JOIN n n1 ON n1.item_id = co.item_id JOIN n n2 ON n2.item_id = co.neighbor_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY sim DESC, neighbor_id) AS rank FROM sims),
+neighbors AS (SELECT item_id, CAST(rank AS INTEGER) AS rank, neighbor_id, co, sim FROM ranked WHERE rank <= 50)"""
+
+ITEM_SIMILARITY_SQL = f"WITH {ITEM_SIMILARITY_CTES}\nSELECT * FROM neighbors"
+
+SEQUENCE_TAIL_CTES = W.WATCH_SEQUENCES_CTES[len(W.CLEANED_WATCH_CTES) + 1:]
+
+I2I_RECALL_CTES = f"""{ITEM_SIMILARITY_CTES},{SEQUENCE_TAIL_CTES},
+hist AS (SELECT DISTINCT user_id, unnest(pos_seq) AS src FROM watch_seqs),
+i2i_scores AS (SELECT h.user_id, nb.neighbor_id AS item_id, sum(nb.sim) AS score
+               FROM hist h JOIN neighbors nb ON nb.item_id = h.src GROUP BY 1, 2),
+i2i_ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rank
+               FROM i2i_scores),
+i2i AS (SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM i2i_ranked WHERE rank <= 200)"""
+
+I2I_RECALL_SQL = f"WITH {I2I_RECALL_CTES}\nSELECT * FROM i2i"
+
+
+def _metrics_at_20(recs: str, users: str) -> str:
+    return f"""(SELECT count(*) AS users, avg(h / n) AS recall, avg(CASE WHEN h > 0 THEN 1.0 ELSE 0.0 END) AS hit_rate,
+        avg(dcg / idcg) AS ndcg FROM (
+  SELECT u.user_id, np.n,
+         (SELECT count(*) FROM {recs} r JOIN pos p USING (user_id, item_id)
+          WHERE r.user_id = u.user_id AND r.rank <= 20) AS h,
+         coalesce((SELECT sum(1 / log2(r.rank + 1)) FROM {recs} r JOIN pos p USING (user_id, item_id)
+                   WHERE r.user_id = u.user_id AND r.rank <= 20), 0) AS dcg,
+         (SELECT sum(1 / log2(i + 1)) FROM range(1, least(np.n, 20) + 1) t(i)) AS idcg
+  FROM {users} u JOIN npos np USING (user_id)))"""
+
+
+COMPARE_RETRIEVERS_SQL = f"""WITH {I2I_RECALL_CTES},
+cand AS ({TOPK_INNER_PRODUCT_SQL}),
+pos AS (SELECT DISTINCT user_id, item_id FROM holdout WHERE split = 'test' AND label = 1),
+npos AS (SELECT user_id, count(*) AS n FROM pos GROUP BY user_id),
+pos_users AS (SELECT DISTINCT user_id FROM pos),
+vec_users AS (SELECT DISTINCT p.user_id FROM pos p JOIN user_vecs u USING (user_id)),
+counts AS (SELECT item_id, count(*) AS cnt FROM holdout WHERE split = 'train' GROUP BY item_id),
+top AS (SELECT item_id, row_number() OVER (ORDER BY cnt DESC, item_id) AS rank FROM counts),
+test_users AS (SELECT DISTINCT user_id FROM holdout WHERE split = 'test'),
+popular AS (SELECT u.user_id, t.rank, t.item_id FROM test_users u, top t WHERE t.rank <= 50),
+m AS (
+  SELECT 'vector' AS strategy, * FROM {_metrics_at_20('cand', 'vec_users')}
+  UNION ALL SELECT 'i2i', * FROM {_metrics_at_20('i2i', 'pos_users')}
+  UNION ALL SELECT 'popular', * FROM {_metrics_at_20('popular', 'pos_users')})
+SELECT strategy, users, recall, hit_rate, ndcg,
+       CASE WHEN (SELECT recall FROM m WHERE strategy = 'popular') > 0
+            THEN 100 * (recall - (SELECT recall FROM m WHERE strategy = 'popular'))
+                 / (SELECT recall FROM m WHERE strategy = 'popular')
+            ELSE 0.0 END AS lift_pct
+FROM m"""
