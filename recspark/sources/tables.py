@@ -42,19 +42,31 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
+_WRITTEN: dict[tuple[str, str], tuple[DataFrame, DataFrame]] = {}
+
+
 def write_stage(df: DataFrame, spark: SparkSession, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the stage table ``name`` with ``df`` and return a scan of it (S4).
 
     The write is an overwrite, so a rerun after a stop leaves exactly the
-    rows of the successful run.
+    rows of the successful run. Within one application, writing the same plan
+    to the same table again returns the earlier scan instead: the rows are
+    already there, and scans handed out before stay valid because their files
+    are not replaced underneath them.
     """
     path = output_path(spark, name)
+    key = (spark.sparkContext.applicationId, path)
+    earlier = _WRITTEN.get(key)
+    if earlier is not None and earlier[0].sameSemantics(df):
+        return earlier[1]
     writer = df.write.mode("overwrite").option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     # the declared schema lets an empty result read back as an empty table
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    scan = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    _WRITTEN[key] = (df, scan)
+    return scan
 
 
 def read_stage(spark: SparkSession, name: str) -> DataFrame:
