@@ -40,7 +40,10 @@ def test_matches_sql(spark, job, sql, scale):
 def t_two_sided_p(t: float, dof: float) -> float:
     """Two-sided p of Student's t by Simpson integration of the density (independent of the library)."""
     c = math.gamma((dof + 1) / 2) / (math.sqrt(dof * math.pi) * math.gamma(dof / 2))
-    f = lambda x: c * (1 + x * x / dof) ** (-(dof + 1) / 2)
+
+    def f(x):
+        return c * (1 + x * x / dof) ** (-(dof + 1) / 2)
+
     a, b, n = 0.0, abs(t), 20000
     h = (b - a) / n
     s = f(a) + f(b) + sum((4 if i % 2 else 2) * f(a + i * h) for i in range(1, n))
