@@ -8,6 +8,8 @@ lineage, so a lost executor recomputes from the last written stage.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -42,7 +44,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
-_WRITTEN: dict[tuple[str, str], tuple[DataFrame, DataFrame]] = {}
+_WRITTEN: dict[tuple[str, str], tuple[DataFrame, DataFrame, list[str]]] = {}
+
+
+def _plain(path: str) -> str:
+    return re.sub(r"^file:/+", "/", path)
+
+
+def _forget_readers(app: str, path: str) -> None:
+    """Drop remembered writes whose plans read ``path``: its rows are about to change."""
+    prefix = _plain(path).rstrip("/") + "/"
+    for key in [k for k, v in _WRITTEN.items() if k[0] == app and any(f.startswith(prefix) for f in v[2])]:
+        del _WRITTEN[key]
 
 
 def write_stage(df: DataFrame, spark: SparkSession, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -52,20 +65,23 @@ def write_stage(df: DataFrame, spark: SparkSession, name: str, partition_by: lis
     rows of the successful run. Within one application, writing the same plan
     to the same table again returns the earlier scan instead: the rows are
     already there, and scans handed out before stay valid because their files
-    are not replaced underneath them.
+    are not replaced underneath them. A write forgets every remembered write
+    whose plan reads the table being replaced, since the same plan over new
+    input rows is a different result.
     """
     path = output_path(spark, name)
     key = (spark.sparkContext.applicationId, path)
     earlier = _WRITTEN.get(key)
     if earlier is not None and earlier[0].sameSemantics(df):
         return earlier[1]
+    _forget_readers(key[0], path)
     writer = df.write.mode("overwrite").option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     # the declared schema lets an empty result read back as an empty table
     scan = spark.read.schema(df.schema).parquet(path).select(*df.columns)
-    _WRITTEN[key] = (df, scan)
+    _WRITTEN[key] = (df, scan, [_plain(f) for f in df.inputFiles()])
     return scan
 
 
