@@ -39,7 +39,7 @@ def test_matches_sql(spark, job, sql, scale):
 
 def t_two_sided_p(t: float, dof: float) -> float:
     """Two-sided p of Student's t by Simpson integration of the density (independent of the library)."""
-    c = math.gamma((dof + 1) / 2) / (math.sqrt(dof * math.pi) * math.gamma(dof / 2))
+    c = math.exp(math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)) / math.sqrt(dof * math.pi)
 
     def f(x):
         return c * (1 + x * x / dof) ** (-(dof + 1) / 2)
