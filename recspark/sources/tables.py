@@ -85,6 +85,12 @@ def write_stage(df: DataFrame, spark: SparkSession, name: str, partition_by: lis
     return scan
 
 
+def is_current(spark: SparkSession, name: str, scan: DataFrame) -> bool:
+    """Whether ``scan`` is still the scan of the latest write of the stage table ``name`` in this application."""
+    entry = _WRITTEN.get((spark.sparkContext.applicationId, output_path(spark, name)))
+    return entry is not None and entry[1] is scan
+
+
 def read_stage(spark: SparkSession, name: str) -> DataFrame:
     """Scan a stage table written earlier by :func:`write_stage`."""
     return spark.read.parquet(output_path(spark, name))
