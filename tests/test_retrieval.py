@@ -77,9 +77,28 @@ def test_contrastive_loss_example(spark):
     assert row.pairs == 2 and row.batches == 1 and abs(row.loss - 0.313262) < 1e-6
 
 
-def test_attention_pool_weights(spark):
+def brute_attention(target, history, vecs):
+    if not history:
+        return np.zeros(64)
+    s = np.vstack([vecs.get(h, np.zeros(64)) for h in history])
+    a = s @ target
+    w = np.exp(a - a.max())
+    w /= w.sum()
+    return w @ s
+
+
+def test_attention_pool_matches_brute_force(spark):
     d = data_dir("sf0.001")
-    out = RP.attention_pool(spark, d).toPandas()
-    assert len(out) > 0
-    for v in out.pooled:
-        assert len(v) == 64
+    inputs = RP.model_inputs(spark, d).toPandas()
+    index = duckdb_query("SELECT item_id, CAST(row_number() OVER (ORDER BY item_id) AS INTEGER) AS idx FROM "
+                         "(SELECT DISTINCT item_id FROM read_parquet('" + spark.conf.get("spark.recspark.output.dir")
+                         + "/watch/cleaned/*.parquet'))", d)
+    item_of = dict(zip(index.idx, index.item_id))
+    vecs = {r.item_id: np.asarray(r.vec, dtype=np.float64)
+            for r in duckdb_query("SELECT * FROM item_vecs", d).itertuples()}
+    got = RP.attention_pool(spark, d).toPandas().set_index(["user_id", "item_id"])
+    assert len(got) == len(inputs) > 0
+    for r in inputs.itertuples():
+        history = [item_of[int(i)] for i, m in zip(r.seq, r.mask) if m == 1]
+        want = brute_attention(np.asarray(r.item_vec, dtype=np.float64), history, vecs)
+        assert np.allclose(np.asarray(got.loc[(r.user_id, r.item_id), "pooled"]), want, atol=1e-9)
