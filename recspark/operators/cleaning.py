@@ -40,7 +40,7 @@ def epoch_to_timestamp(c: Column, unit_seconds: bool = True) -> Column:
 
 
 def dedup_first(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Keep, per key, the row with the smallest ``order_col`` (C4).
+    """Keep, per key, the row with the smallest ``order_col``.
 
     This is "first in input order": ``order_col`` is the log position. Rows
     with equal keys and equal positions must be copies.
@@ -51,7 +51,7 @@ def dedup_first(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame
 
 
 def dedup_best(df: DataFrame, keys: Sequence[str], score_col: str, tiebreak_col: str) -> DataFrame:
-    """Keep, per key, the row with the largest ``score_col``, ties to the smallest ``tiebreak_col`` (C5)."""
+    """Keep, per key, the row with the largest ``score_col``, ties to the smallest ``tiebreak_col``."""
     others = [c for c in df.columns if c not in keys and c not in (score_col, tiebreak_col)]
     picked = (df.withColumn("_neg_tb", -F.col(tiebreak_col))
               .groupBy(*keys)
@@ -61,17 +61,17 @@ def dedup_best(df: DataFrame, keys: Sequence[str], score_col: str, tiebreak_col:
 
 
 def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows missing any listed column (C6)."""
+    """Drop rows missing any listed column."""
     return df.dropna(subset=list(cols))
 
 
 def filter_range(df: DataFrame, col: str, lo: float = 1, hi: float = 5) -> DataFrame:
-    """Keep rows with ``lo <= col <= hi`` (C7)."""
+    """Keep rows with ``lo <= col <= hi``."""
     return df.where(F.col(col).between(lo, hi))
 
 
 def fill_clip(df: DataFrame, col: str, fill: float = 0.0, lo: float = 0.0, hi: float = 5.0) -> DataFrame:
-    """Fill missing (and NaN) values, then clamp to [lo, hi] (C8)."""
+    """Fill missing (and NaN) values, then clamp to [lo, hi]."""
     filled = F.coalesce(nan_to_null(F.col(col)), F.lit(fill))
     return df.withColumn(col, F.least(F.greatest(filled, F.lit(lo)), F.lit(hi)))
 
@@ -82,7 +82,7 @@ def _min_count(df: DataFrame, key: str, min_count: int) -> DataFrame:
 
 
 def filter_cold(df: DataFrame, key: str, min_count: int) -> DataFrame:
-    """Keep rows whose ``key`` has at least ``min_count`` rows (C9, C10).
+    """Keep rows whose ``key`` has at least ``min_count`` rows.
 
     The counts come from a partial aggregate and are applied with a semi-join:
     the planner broadcasts the surviving keys when they are small, and a
@@ -93,19 +93,19 @@ def filter_cold(df: DataFrame, key: str, min_count: int) -> DataFrame:
 
 def filter_cold_joint(df: DataFrame, user_col: str = "user_id", item_col: str = "item_id",
                       min_user: int = 10, min_item: int = 5) -> DataFrame:
-    """Apply both minimums with counts taken on the same input (C11)."""
+    """Apply both minimums with counts taken on the same input."""
     users = _min_count(df, user_col, min_user)
     items = _min_count(df, item_col, min_item)
     return df.join(users, user_col, "left_semi").join(items, item_col, "left_semi")
 
 
 def add_label(df: DataFrame, col: str, threshold: float, label_col: str = "label") -> DataFrame:
-    """``label`` is 1 when ``col >= threshold``, else 0; missing gives 0 (C12)."""
+    """``label`` is 1 when ``col >= threshold``, else 0; missing gives 0."""
     return df.withColumn(label_col, F.when(F.col(col) >= threshold, 1).otherwise(0).cast("int"))
 
 
 def cleaning_funnel(stages: Sequence[tuple[str, DataFrame]], total_step: str = "total") -> DataFrame:
-    """Rows before, after, removed and percent removed per step, then the total (C14).
+    """Rows before, after, removed and percent removed per step, then the total.
 
     ``stages`` lists (name, DataFrame) in order: the first is the input, each
     later one the rows leaving the named step. The counts are one-row

@@ -14,7 +14,7 @@ NORM_EPS = 1e-12
 
 
 def dense_index(df: DataFrame, col: str = "item_id", start: int = 1, idx_col: str = "idx") -> DataFrame:
-    """Distinct ids numbered ``start``, ``start + 1``, ... in ascending id order (M1).
+    """Distinct ids numbered ``start``, ``start + 1``, ... in ascending id order.
 
     The numbering is a distributed position over the distinct ids, so no
     single task sorts the whole id set; 0 stays free for padding and unknown
@@ -35,7 +35,7 @@ def minmax_bounds(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def minmax_apply(df: DataFrame, bounds: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(x - min) / (max - min) per column, nulls read as 0, a constant column giving 0 (M2)."""
+    """(x - min) / (max - min) per column, nulls read as 0, a constant column giving 0."""
     scaled = with_scalars(df, bounds)
     out = {}
     for c in cols:
@@ -47,7 +47,7 @@ def minmax_apply(df: DataFrame, bounds: DataFrame, cols: Sequence[str]) -> DataF
 
 def encode_sequence(seqs: DataFrame, index: DataFrame, seq_col: str = "pos_seq", key: str = "user_id",
                     id_col: str = "item_id", idx_col: str = "idx") -> DataFrame:
-    """Map each sequence's ids to indices in order, dropping unknown ids (M3)."""
+    """Map each sequence's ids to indices in order, dropping unknown ids."""
     exploded = seqs.select(key, F.posexplode(seq_col).alias("_p", id_col))
     known = exploded.join(index.select(id_col, idx_col), id_col, "inner")
     coll = known.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_p", idx_col))).alias("_s"))
@@ -57,7 +57,7 @@ def encode_sequence(seqs: DataFrame, index: DataFrame, seq_col: str = "pos_seq",
 
 
 def pad_left(arr: Column, length: int) -> Column:
-    """Last ``length`` elements, left-padded with 0 (M4)."""
+    """Last ``length`` elements, left-padded with 0."""
     start = F.greatest(F.size(arr) - F.lit(length - 1), F.lit(1))
     tail = F.when(F.size(arr) == 0, arr).otherwise(F.slice(arr, start, length))
     pad = F.array_repeat(F.lit(0), F.greatest(F.lit(length) - F.size(tail), F.lit(0)))
@@ -85,7 +85,7 @@ def dot(a: Column, b: Column) -> Column:
 
 
 def l2_normalize(v: Column, eps: float = NORM_EPS) -> Column:
-    """v / max(||v||, eps) (M7)."""
+    """v / max(||v||, eps)."""
     norm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
     return F.transform(v, lambda x: x.cast("double") / F.greatest(norm, F.lit(eps)))
 
@@ -98,7 +98,7 @@ def vector_sum(vectors: Column) -> Column:
 
 def mean_pool(seqs: DataFrame, vectors: DataFrame, dim: int, seq_col: str = "pos_seq", key: str = "user_id",
               id_col: str = "item_id") -> DataFrame:
-    """Unit-length mean of the vectors of a bounded history; zeros when none (M6, M7).
+    """Unit-length mean of the vectors of a bounded history; zeros when none.
 
     Histories are bounded (at most 50 items), so collecting one user's
     vectors is a bounded group.

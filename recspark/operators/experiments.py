@@ -38,7 +38,7 @@ def arm_of(user_col, exp_id_col, ratio_col):
 
 
 def assign_variants(users: DataFrame, experiments: DataFrame, user_col: str = "user_id") -> DataFrame:
-    """Every user's bucket and arm in every registered experiment (A1).
+    """Every user's bucket and arm in every registered experiment.
 
     The registry is checked to be small and broadcast; each user row is
     matched to every experiment through a constant key, a map-side join that
@@ -52,7 +52,7 @@ def assign_variants(users: DataFrame, experiments: DataFrame, user_col: str = "u
 
 
 def assignment_stats(assigned: DataFrame) -> DataFrame:
-    """Users per arm, total and percent in control per experiment (A2)."""
+    """Users per arm, total and percent in control per experiment."""
     out = assigned.groupBy("exp_id").agg(F.count_if(F.col("arm") == "control").alias("control"),
                                          F.count_if(F.col("arm") == "treatment").alias("treatment"))
     total = F.col("control") + F.col("treatment")
@@ -62,7 +62,7 @@ def assignment_stats(assigned: DataFrame) -> DataFrame:
 
 
 def ttest(values: DataFrame, metric_cols: Sequence[str], group: Sequence[str] = (), alpha: float = 0.05) -> DataFrame:
-    """Two-sided pooled-variance t-test of treatment minus control per metric (A5, A6).
+    """Two-sided pooled-variance t-test of treatment minus control per metric.
 
     ``values`` has ``arm`` and one column per metric. All statistics come
     from one aggregate of counts, means and variances. Zero pooled variance

@@ -30,17 +30,17 @@ def sample_std(c: str) -> Column:
 
 
 def tier_reached(count: Column, edges: Sequence[int]) -> Column:
-    """How many edges ``count`` reaches: 20 gives 1 with edges (20, 50, ...) (F3)."""
+    """How many edges ``count`` reaches: 20 gives 1 with edges (20, 50, ...)."""
     return sum(((count >= e).cast("int") for e in edges), F.lit(0)).cast("int")
 
 
 def tier_exceeded(count: Column, edges: Sequence[int]) -> Column:
-    """How many edges ``count`` exceeds: 10 gives 0 with edges (10, 50, ...) (F6)."""
+    """How many edges ``count`` exceeds: 10 gives 0 with edges (10, 50, ...)."""
     return sum(((count > e).cast("int") for e in edges), F.lit(0)).cast("int")
 
 
 def user_rating_stats(df: DataFrame) -> DataFrame:
-    """Per-user rating statistics and activity span (F1-F3)."""
+    """Per-user rating statistics and activity span."""
     stats = df.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("interaction_count"),
         F.count_distinct("item_id").alias("unique_items"),
@@ -59,7 +59,7 @@ def user_rating_stats(df: DataFrame) -> DataFrame:
 
 
 def user_features(stats: DataFrame, users: DataFrame) -> DataFrame:
-    """Attach demographics; an unmatched user keeps nulls (F4)."""
+    """Attach demographics; an unmatched user keeps nulls."""
     demo = users.select(
         "user_id",
         F.when(F.upper(F.trim(F.col("gender"))) == "M", 1).otherwise(0).cast("int").alias("gender_enc"),
@@ -70,7 +70,7 @@ def user_features(stats: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def user_watch_stats(df: DataFrame) -> DataFrame:
-    """Per-user watch statistics and right-closed activity tier (F5, F6)."""
+    """Per-user watch statistics and right-closed activity tier."""
     stats = df.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("interaction_count"),
         F.avg("watch_ratio").alias("avg_watch_ratio"),
@@ -88,7 +88,7 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
 
 
 def attach_side_numeric(stats: DataFrame, side: DataFrame, key: str) -> DataFrame:
-    """Left-join the side table's numeric columns and turn every null into 0 (F7, F17)."""
+    """Left-join the side table's numeric columns and turn every null into 0."""
     cols = numeric_columns(side, exclude=[key])
     joined = stats.join(side.select(key, *cols), key, "left")
     fill = {c: 0 for c in numeric_columns(joined, exclude=[key])}
@@ -96,7 +96,7 @@ def attach_side_numeric(stats: DataFrame, side: DataFrame, key: str) -> DataFram
 
 
 def item_rating_stats(df: DataFrame) -> DataFrame:
-    """Per-item rating statistics (F8)."""
+    """Per-item rating statistics."""
     return df.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("play_count"),
         F.count_distinct("user_id").alias("unique_users"),
@@ -107,7 +107,7 @@ def item_rating_stats(df: DataFrame) -> DataFrame:
 
 
 def item_watch_stats(df: DataFrame) -> DataFrame:
-    """Per-item watch statistics (F9)."""
+    """Per-item watch statistics."""
     return df.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("play_count"),
         F.avg("watch_ratio").alias("avg_watch_ratio"),
@@ -118,7 +118,7 @@ def item_watch_stats(df: DataFrame) -> DataFrame:
 
 def popularity_tier(stats: DataFrame, col: str = "play_count", quantiles=POPULARITY_QUANTILES,
                     out_col: str = "popularity_tier") -> DataFrame:
-    """Right-closed tiers at exact interpolated quantiles of ``col`` (F10).
+    """Right-closed tiers at exact interpolated quantiles of ``col``.
 
     Edges are rounded to 9 places and merged when equal, so equal values share
     a tier and fewer tiers appear when edges coincide. The tier is the number
@@ -133,13 +133,13 @@ def popularity_tier(stats: DataFrame, col: str = "play_count", quantiles=POPULAR
 
 
 def extract_year(title: Column) -> Column:
-    """The first four digits enclosed directly in parentheses, as a double (F11)."""
+    """The first four digits enclosed directly in parentheses, as a double."""
     found = F.regexp_extract(title, r"\((\d{4})\)", 1)
     return F.when(found == "", None).otherwise(found.cast("double"))
 
 
 def genre_tokens(genres: Column) -> Column:
-    """Sorted distinct pipe-separated genre tokens, whole tokens only (F12).
+    """Sorted distinct pipe-separated genre tokens, whole tokens only.
 
     ``(no genres listed)`` and empty tokens are dropped; a null list gives an
     empty array.
@@ -149,13 +149,13 @@ def genre_tokens(genres: Column) -> Column:
 
 
 def impute_median(df: DataFrame, col: str) -> DataFrame:
-    """Fill missing values with the exact median of the column over ``df`` (F14)."""
+    """Fill missing values with the exact median of the column over ``df``."""
     med = df.agg(F.percentile(F.col(col), 0.5).alias("_median"))
     return with_scalars(df, med).withColumn(col, F.coalesce(F.col(col), F.col("_median"))).drop("_median")
 
 
 def item_features(df: DataFrame, items: DataFrame) -> DataFrame:
-    """Item statistics, popularity tier, release year and genres (F16)."""
+    """Item statistics, popularity tier, release year and genres."""
     stats = popularity_tier(item_rating_stats(df))
     side = items.select("item_id", extract_year(F.col("title")).alias("year"),
                         genre_tokens(F.col("genres")).alias("genres"))
@@ -165,7 +165,7 @@ def item_features(df: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def tag_vocabulary(tags: DataFrame, col: str = "tag_list", limit: int = 20) -> DataFrame:
-    """The first ``limit`` distinct trimmed non-empty tokens in string order (F13).
+    """The first ``limit`` distinct trimmed non-empty tokens in string order.
 
     The distinct tokens are few; ``orderBy().limit()`` keeps only ``limit``
     of them in a bounded top-k.
@@ -183,13 +183,13 @@ def item_tags(tags: DataFrame, vocab: DataFrame, key: str = "item_id", col: str
 
 
 def daily_means(daily: DataFrame, key: str = "item_id", exclude: Sequence[str] = ()) -> DataFrame:
-    """Per-item mean of every numeric column over its rows as given, nulls ignored (F15)."""
+    """Per-item mean of every numeric column over its rows as given, nulls ignored."""
     cols = numeric_columns(daily, exclude=[key, *exclude])
     return daily.groupBy(key).agg(*[F.avg(c).cast("double").alias(c) for c in cols])
 
 
 def watch_item_features(df: DataFrame, tags: DataFrame, daily: DataFrame) -> DataFrame:
-    """Item watch statistics, popularity tier, tag flags and daily means (F17)."""
+    """Item watch statistics, popularity tier, tag flags and daily means."""
     stats = popularity_tier(item_watch_stats(df))
     vocab = tag_vocabulary(tags)
     tagged = item_tags(tags, vocab)
@@ -200,7 +200,7 @@ def watch_item_features(df: DataFrame, tags: DataFrame, daily: DataFrame) -> Dat
 
 
 def behavior_sequences(df: DataFrame, time_col: str, max_len: int = 50) -> DataFrame:
-    """Per user, the last ``max_len`` items and last ``max_len`` positive items, oldest first (F18).
+    """Per user, the last ``max_len`` items and last ``max_len`` positive items, oldest first.
 
     Rows are ordered by time then item, null times last. The newest rows are
     picked by a group limit that also runs before the shuffle, so a heavy user

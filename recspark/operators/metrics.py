@@ -42,7 +42,7 @@ def with_scopes(scored: DataFrame, scope_col: str | None, all_label: str = "all"
 
 
 def auc(scored: DataFrame, group: Sequence[str] = ("scope",)) -> DataFrame:
-    """Exact ROC AUC per group, ties counting half; 0.5 when one class is missing (E6).
+    """Exact ROC AUC per group, ties counting half; 0.5 when one class is missing.
 
     Uses the rank-sum form: rows are numbered by ``pred`` within the group
     (skew-safe positions, so one huge group is spread over many tasks), tied
@@ -67,7 +67,7 @@ def auc(scored: DataFrame, group: Sequence[str] = ("scope",)) -> DataFrame:
 
 
 def gauc(scored: DataFrame, user_col: str = "user_id", group: Sequence[str] = ("scope",)) -> DataFrame:
-    """Per-user AUC averaged with weights by the user's row count, per group (E7).
+    """Per-user AUC averaged with weights by the user's row count, per group.
 
     Users with a single class are skipped; a group where none remains has 0.
     Returns the group columns, ``users`` and ``gauc``.
@@ -85,14 +85,14 @@ def gauc(scored: DataFrame, user_col: str = "user_id", group: Sequence[str] = ("
 
 
 def log_loss(scored: DataFrame, group: Sequence[str] = ("scope",)) -> DataFrame:
-    """Mean binary cross-entropy with p clipped to [1e-15, 1 - 1e-15] (E8)."""
+    """Mean binary cross-entropy with p clipped to [1e-15, 1 - 1e-15]."""
     return scored.groupBy(*group).agg(F.count(F.lit(1)).alias("rows"),
                                       F.avg(binary_cross_entropy(F.col("label"), F.col("pred"))).alias("log_loss"))
 
 
 def multi_task_loss(scored: DataFrame, watch_col: str = "watch_ratio", click_weight: float = 1.0,
                     watch_weight: float = 0.8, group: Sequence[str] = ("scope",)) -> DataFrame:
-    """Weighted click and watch-ratio cross-entropies of one prediction (X6).
+    """Weighted click and watch-ratio cross-entropies of one prediction.
 
     The watch target is the ratio clipped to [0, 1]; rows without it are left
     out of the watch term.
@@ -113,7 +113,7 @@ def ranked_top(scored: DataFrame, k: int, user_col: str = "user_id", group: Sequ
 
 def ranking_ndcg(scored: DataFrame, k: int = 10, ideal: str = "topk", user_col: str = "user_id",
                  group: Sequence[str] = ("scope",)) -> DataFrame:
-    """Mean NDCG@k over users with at least one positive (E9).
+    """Mean NDCG@k over users with at least one positive.
 
     ``ideal='topk'`` places only the positives found inside the top k first;
     ``ideal='all'`` uses all the user's positives, capped at k. A user with
@@ -138,7 +138,7 @@ def ranking_ndcg(scored: DataFrame, k: int = 10, ideal: str = "topk", user_col:
 
 def ranking_hit_rate(scored: DataFrame, k: int = 10, user_col: str = "user_id",
                      group: Sequence[str] = ("scope",)) -> DataFrame:
-    """Share of users with a positive who have one among their top k rows (X5)."""
+    """Share of users with a positive who have one among their top k rows."""
     group = list(group)
     keys = [*group, user_col]
     clicked = scored.groupBy(*keys).agg(F.max("label").alias("_any")).where(F.col("_any") > 0)
@@ -151,7 +151,7 @@ def ranking_hit_rate(scored: DataFrame, k: int = 10, user_col: str = "user_id",
 
 
 def user_ctr_ndcg(scored: DataFrame, k: int = 10, user_col: str = "user_id") -> DataFrame:
-    """Per user: rows, CTR (mean label) and NDCG@k with the ideal from all labels (A4).
+    """Per user: rows, CTR (mean label) and NDCG@k with the ideal from all labels.
 
     A user without a positive has NDCG 0 and is kept.
     """
@@ -169,7 +169,7 @@ def user_ctr_ndcg(scored: DataFrame, k: int = 10, user_col: str = "user_id") ->
 
 def retrieval_metrics(recs: DataFrame, positives: DataFrame, users: DataFrame, ks: Sequence[int] = (10, 20, 50),
                       group: Sequence[str] = ()) -> DataFrame:
-    """Recall, hit rate and NDCG at each k over the given users (E1-E3).
+    """Recall, hit rate and NDCG at each k over the given users.
 
     ``recs`` has user_id, rank, item_id (plus ``group`` columns);
     ``positives`` distinct (user_id, item_id) held-out positives; ``users``
@@ -222,7 +222,7 @@ def _infonce(temperature: float):
 
 
 def contrastive_loss(pairs: DataFrame, batch_size: int = 1024, temperature: float = 0.07) -> DataFrame:
-    """Symmetric in-batch InfoNCE over consecutive batches of (user, item) pairs (E5).
+    """Symmetric in-batch InfoNCE over consecutive batches of (user, item) pairs.
 
     ``pairs`` has user_id, item_id, uvec and ivec. Pairs are ordered by
     user then item and cut into batches of ``batch_size``; each batch is one
@@ -240,7 +240,7 @@ def contrastive_loss(pairs: DataFrame, batch_size: int = 1024, temperature: floa
 
 
 def compare_strategies(results: dict[str, DataFrame], baseline: str) -> DataFrame:
-    """Metrics of several retrieval strategies at one k, with percent recall lift over ``baseline`` (E4).
+    """Metrics of several retrieval strategies at one k, with percent recall lift over ``baseline``.
 
     Each value of ``results`` is a one-k output of :func:`retrieval_metrics`.
     The lift is 0 when the baseline recall is 0 or missing.

@@ -54,7 +54,7 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_drift(spark: SparkSession, data_dir: str, split: dt.datetime = COHORT_SPLIT) -> DataFrame:
-    """Drift of watch user features between users served early and users served late (D4)."""
+    """Drift of watch user features between users served early and users served late."""
     users = W.user_feature_table(spark, data_dir)
     imps = read_table(spark, data_dir, "impressions").select("user_id", "served_at")
     early = F.unix_micros("served_at") < F.lit(_epoch(split) * 1_000_000)

@@ -211,7 +211,7 @@ RATINGS_SEQUENCES_SQL = f"WITH {SEQUENCES_CTES}\nSELECT * FROM sequences"
 # --------------------------------------------------------------------------- split and pool
 
 def temporal_split(cleaned: DataFrame, test_ratio: float = TEST_RATIO) -> DataFrame:
-    """Per user, the first max(1, floor(n * (1 - r))) rows in time are train, the rest test (T1).
+    """Per user, the first max(1, floor(n * (1 - r))) rows in time are train, the rest test.
 
     Rows are ordered by ``rated_at`` (nulls last), then item. Positions come
     from a skew-safe numbering, so one very active user does not end up in a
@@ -248,7 +248,7 @@ FROM ordered"""
 
 
 def hot_pool(df: DataFrame, size: int = 2000) -> DataFrame:
-    """The ``size`` most frequent items, ties to the smaller id, with draw weights (T3).
+    """The ``size`` most frequent items, ties to the smaller id, with draw weights.
 
     The counts are a partial aggregate; the cut is a bounded top-k, and the
     rank and weights are computed over at most ``size`` rows.
@@ -338,7 +338,7 @@ def _train_test(spark: SparkSession, cleaned: DataFrame) -> DataFrame:
 
 
 def build_negatives(train: DataFrame, cleaned: DataFrame, seed: int = 42) -> DataFrame:
-    """Four unseen items per positive train rating, half uniform, half by popularity (T4)."""
+    """Four unseen items per positive train rating, half uniform, half by popularity."""
     from recspark.operators.sampling import negatives_per_positive
     positives = train.where(F.col("label") == 1).select("user_id", "item_id", "rated_at", F.col("line_no").alias("_pid"))
     drawn = negatives_per_positive(positives, train, cleaned, hot_pool(cleaned), ratio=4, seed=seed)
@@ -367,7 +367,7 @@ SAMPLE_BASE = ["user_id", "item_id", "rating", "label", "rated_at"]
 
 
 def attach_features(samples: DataFrame, users: DataFrame, items: DataFrame, seqs: DataFrame) -> DataFrame:
-    """Left-join user, item and sequence features; the item's rating stats get an ``_i`` suffix (T7)."""
+    """Left-join user, item and sequence features; the item's rating stats get an ``_i`` suffix."""
     items = items.withColumnsRenamed({"avg_rating": "avg_rating_i", "std_rating": "std_rating_i"})
     return (samples.join(users, "user_id", "left").join(items, "item_id", "left")
             .join(seqs, "user_id", "left"))

@@ -95,7 +95,7 @@ def contrastive_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_model_inputs(spark: SparkSession, data_dir: str, rows: DataFrame | None = None,
                        with_index: bool = False):
-    """Attach item index, scaled user features, both vectors and the padded history to rows (M5).
+    """Attach item index, scaled user features, both vectors and the padded history to rows.
 
     With ``with_index`` the item index table is returned too, so later steps
     reuse it instead of rewriting it.
@@ -129,7 +129,7 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attention_pool_rows(spark: SparkSession, data_dir: str, inputs: DataFrame, index: DataFrame) -> DataFrame:
-    """Softmax-weighted sum of each row's history vectors, weights from dot products with the target (M8).
+    """Softmax-weighted sum of each row's history vectors, weights from dot products with the target.
 
     A user's history (at most 50 items) is built once as an array of vectors
     and joined to that user's rows; the scoring, softmax and pooling run as
@@ -253,7 +253,7 @@ def i2i_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_retrievers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vector, item-to-item and popularity retrieval at 20, with recall lift over the popular baseline (E4)."""
+    """Vector, item-to-item and popularity retrieval at 20, with recall lift over the popular baseline."""
     cleaned = W.clean_watch(spark, data_dir)
     split = W.holdout_table(spark, data_dir, cleaned)
     pos = test_positives(split)

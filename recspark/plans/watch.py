@@ -113,12 +113,12 @@ ITEM_FEATURE_COLUMNS = ["item_id", "play_count", "avg_watch_ratio", "ctr_proxy",
 
 
 def build_user_features(cleaned: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Watch statistics plus numeric profile columns, nulls as 0; only users in the log (F7)."""
+    """Watch statistics plus numeric profile columns, nulls as 0; only users in the log."""
     return FE.attach_side_numeric(FE.user_watch_stats(cleaned), profiles, "user_id").select(*USER_FEATURE_COLUMNS)
 
 
 def build_item_features(cleaned: DataFrame, tags: DataFrame, daily: DataFrame) -> DataFrame:
-    """Item watch statistics, popularity tier, tag flags and daily means (F17)."""
+    """Item watch statistics, popularity tier, tag flags and daily means."""
     tags = C.normalize_keys(tags)
     daily = C.normalize_keys(daily)
     return FE.watch_item_features(cleaned, tags, daily).select(*ITEM_FEATURE_COLUMNS)
@@ -217,7 +217,7 @@ WATCH_SEQUENCES_SQL = f"WITH {WATCH_SEQUENCES_CTES}\nSELECT * FROM watch_seqs"
 # --------------------------------------------------------------------------- holdout
 
 def temporal_holdout(cleaned: DataFrame, test_ratio: float = TEST_RATIO) -> DataFrame:
-    """Per user, the last max(1, floor(n * r)) rows in time are test, the rest train (T2).
+    """Per user, the last max(1, floor(n * r)) rows in time are test, the rest train.
 
     Rows are ordered by ``timestamp_unix`` (nulls last), then item, and
     numbered with the skew-safe positions.
@@ -348,7 +348,7 @@ NEGATIVE_RATIO = 4
 
 
 def build_watch_negatives(train: DataFrame, cleaned: DataFrame, seed: int = 42) -> DataFrame:
-    """Per user with n train rows, floor(n * 4 / 2) unseen items uniformly and as many from the popular pool (T5)."""
+    """Per user with n train rows, floor(n * 4 / 2) unseen items uniformly and as many from the popular pool."""
     from recspark.operators.sampling import draw_distinct
     from recspark.plans.ratings import hot_pool
     per_user = train.groupBy("user_id").agg(

@@ -45,7 +45,7 @@ def _records(df: DataFrame, kind: str, key: str, features: Column, seqs: bool =
 
 
 def publish_features(users: DataFrame, items: DataFrame, seqs: DataFrame, genre_col: str = "genres") -> DataFrame:
-    """Store records for users, items and sequences (S7).
+    """Store records for users, items and sequences.
 
     Ids are written as plain integers. Item genre tokens become
     ``genre_<token> -> 1`` entries. Sequence records have an empty feature map.
@@ -62,7 +62,7 @@ def publish_features(users: DataFrame, items: DataFrame, seqs: DataFrame, genre_
 
 
 def lookup_features(store: DataFrame, user_ids: DataFrame) -> DataFrame:
-    """Batch lookup of user and sequence records for the given users (S8).
+    """Batch lookup of user and sequence records for the given users.
 
     A missing user record gives an empty map and ``found`` false; a missing
     sequence gives an empty list. Reading never changes the store.
@@ -78,11 +78,11 @@ def lookup_features(store: DataFrame, user_ids: DataFrame) -> DataFrame:
 
 
 def embeddings_to_wide(df: DataFrame, key: str, prefix: str, dim: int, vec_col: str = "vec") -> DataFrame:
-    """A vector column as ``<prefix>_0`` ... ``<prefix>_<dim-1>`` float columns, id first (S5)."""
+    """A vector column as ``<prefix>_0`` ... ``<prefix>_<dim-1>`` float columns, id first."""
     return df.select(key, *[F.col(vec_col)[i].cast("float").alias(f"{prefix}_{i}") for i in range(dim)])
 
 
 def embeddings_from_wide(df: DataFrame, key: str, prefix: str, vec_col: str = "vec") -> DataFrame:
-    """The prefixed columns, in table order, back into one float array (S6)."""
+    """The prefixed columns, in table order, back into one float array."""
     cols = [c for c in df.columns if c.startswith(f"{prefix}_")]
     return df.select(key, F.array(*[F.col(c).cast("float") for c in cols]).alias(vec_col))

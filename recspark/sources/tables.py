@@ -22,7 +22,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read one raw table with its declared schema (S3)."""
+    """Read one raw table with its declared schema."""
     schema = schema or RAW_TABLES.get(name)
     reader = spark.read
     if schema is not None:
@@ -31,14 +31,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "::") -> DataFrame:
-    """Read headerless Latin-1 text with a multi-character separator (S1)."""
+    """Read headerless Latin-1 text with a multi-character separator."""
     return (spark.read.schema(schema)
             .option("sep", sep).option("encoding", "ISO-8859-1").option("quote", "")
             .option("header", "false").csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV with a header; types are inferred only when no schema is given (S2)."""
+    """Read CSV with a header; types are inferred only when no schema is given."""
     reader = spark.read.option("header", "true")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
@@ -59,7 +59,7 @@ def _forget_readers(app: str, path: str) -> None:
 
 
 def write_stage(df: DataFrame, spark: SparkSession, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the stage table ``name`` with ``df`` and return a scan of it (S4).
+    """Replace the stage table ``name`` with ``df`` and return a scan of it.
 
     The write is an overwrite, so a rerun after a stop leaves exactly the
     rows of the successful run. Within one application, writing the same plan
