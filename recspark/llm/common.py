@@ -59,3 +59,8 @@ class Memo(dict):
             self.clear()
         value = self[key] = self.compute(key)
         return value
+
+
+def sized(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """Mark a saved table for broadcast if it has at most ``most_rows`` narrow rows; else Spark shuffles the join."""
+    return F.broadcast(df) if df.count() <= most_rows else df

@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recspark.llm import credentials, fertility, simhash, token_store, viterbi
+from recspark.llm import credentials, fertility, passages, simhash, spaced_seeds, token_store, viterbi
+from recspark.llm import pseudonyms as private
 from recspark.session import checkpoint_root, output_path
 from recspark.sources.tables import read_table
 
@@ -40,6 +41,27 @@ def fertility_rules(spark: SparkSession, data_dir: str) -> DataFrame:
                          "base_failed", "kept", "chars_per_token", "byte_share", "token_entropy", "outside")
 
 
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages in the documents, with the best alignment of each pair."""
+    return spaced_seeds.overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key of the pseudonyms: ``spark.recspark.pseudonym.key``, which every real corpus should set."""
+    return spark.conf.get("spark.recspark.pseudonym.key", "recspark")
+
+
+def pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with pseudonyms for personal data."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return private.pseudonymized(docs, pseudonym_key(spark))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 words that earlier documents have."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document."""
     coded = viterbi.encode(read_table(spark, data_dir, "documents"), vocabulary("piece_bpe_32k.model"))
