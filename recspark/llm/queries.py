@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recspark.llm import credentials, fertility, passages, simhash, spaced_seeds, token_store, viterbi
+from recspark.llm import credentials, fertility, lattice, passages, simhash, spaced_seeds, token_store, viterbi
 from recspark.llm import pseudonyms as private
 from recspark.session import checkpoint_root, output_path
 from recspark.sources.tables import read_table
@@ -57,6 +57,11 @@ def pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     return private.pseudonymized(docs, pseudonym_key(spark))
 
 
+def lattice_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is to a word model and to a subword lattice model."""
+    return lattice.scored(read_table(spark, data_dir, "documents"), vocabulary("piece_bpe_32k.model"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of 50 words that earlier documents have."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents"))
