@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recspark.llm import credentials, fertility, lattice, passages, simhash, spaced_seeds, token_store, viterbi
+from recspark.llm import credentials, fertility, lattice, passages, simhash, spaced_seeds, templates, token_store, viterbi
 from recspark.llm import pseudonyms as private
 from recspark.session import checkpoint_root, output_path
 from recspark.sources.tables import read_table
@@ -62,6 +62,12 @@ def lattice_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return lattice.scored(read_table(spark, data_dir, "documents"), vocabulary("piece_bpe_32k.model"))
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = templates.main_texts(read_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of 50 words that earlier documents have."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents"))
