@@ -30,7 +30,7 @@ def served_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     name = f"serving_hourly_{S.source_tag(source)}"
     table = output_path(spark, f"streams/{name}")
     S.start_serving_monitor(spark, source, table, S.stream_checkpoint(spark, name)).awaitTermination()
-    return spark.read.parquet(table).select(*S.HOURLY_COLUMNS)
+    return S.read_hourly(spark, table)
 
 
 WATCH_STREAM_INGEST_SQL = """SELECT DISTINCT row_no, user_id, video_id AS item_id, play_duration, video_duration,

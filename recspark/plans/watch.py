@@ -14,7 +14,7 @@ from recspark.operators import cleaning as C
 from recspark.operators import encoding as EN
 from recspark.operators import features as FE
 from recspark.operators.ordering import order_spec, with_group_positions
-from recspark.sources.tables import is_current, read_table, write_stage
+from recspark.sources.tables import read_table, write_stage
 
 RATIO_CAP = 5.0
 POSITIVE_RATIO = 0.5
@@ -366,23 +366,24 @@ def build_watch_negatives(train: DataFrame, cleaned: DataFrame, seed: int = 42)
         "timestamp_unix", "source")
 
 
-_NEGATIVES: dict[tuple[str, str], DataFrame] = {}
+#: The cleaned rows and the negatives drawn for them, per application and data folder.
+_NEGATIVES: dict[tuple[str, str], tuple[DataFrame, DataFrame]] = {}
 
 
 def negative_table(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """The written negative-sample table of one data folder.
 
-    The draws are seeded, so within one application the table written for a
-    folder is reused rather than drawn again (the sampler cuts its lineage
-    with checkpoints, so its plans never compare equal).
+    The draws are seeded, so within one application the table is reused while
+    the cleaned rows are the same version (the sampler cuts its lineage with
+    checkpoints, so its plans never compare equal).
     """
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if key not in _NEGATIVES or not is_current(spark, "watch/negative_samples", _NEGATIVES[key]):
-        cleaned = cleaned if cleaned is not None else _cleaned(spark, data_dir)
+    cleaned = cleaned if cleaned is not None else _cleaned(spark, data_dir)
+    if key not in _NEGATIVES or _NEGATIVES[key][0] is not cleaned:
         split = holdout_table(spark, data_dir, cleaned)
         negatives = build_watch_negatives(split.where(F.col("split") == "train"), cleaned)
-        _NEGATIVES[key] = write_stage(negatives, spark, "watch/negative_samples")
-    return _NEGATIVES[key]
+        _NEGATIVES[key] = cleaned, write_stage(negatives, spark, "watch/negative_samples")
+    return _NEGATIVES[key][1]
 
 
 def watch_negative_samples(spark: SparkSession, data_dir: str) -> DataFrame:

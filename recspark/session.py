@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -38,18 +38,21 @@ def build_session(master: str | None = None, app_name: str = "recspark",
     return builder.getOrCreate()
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def output_root(spark: SparkSession) -> str:
     """Folder that receives the tables the jobs write.
 
     ``spark.recspark.output.dir`` wins; otherwise the session's warehouse
-    folder, which on a cluster is shared storage.
+    folder. A cluster needs storage that all its machines share, so there one
+    of the two must be set.
     """
-    root = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
-    return os.path.join(root.rstrip("/"), "recspark") if not spark.conf.get(OUTPUT_DIR_CONF, None) else root.rstrip("/")
+    root = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if root:
+        return root.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    default = warehouse.startswith("file:") and warehouse.endswith("/spark-warehouse")
+    if default and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError(f"set {OUTPUT_DIR_CONF} to a folder that all machines of the cluster share")
+    return f"{warehouse}/recspark"
 
 
 def output_path(spark: SparkSession, name: str) -> str:

@@ -4,11 +4,19 @@ Raw tables live as Parquet folders named after the table inside one data
 folder. Stage outputs are Parquet tables below the session's output root;
 writing a stage and reading it back both publishes the table and cuts the
 lineage, so a lost executor recomputes from the last written stage.
+
+A stage is a folder of versions. Each write makes a new version and then
+switches the small file ``current.txt`` to it, so files that a scan may still
+read are never replaced, and readers always find a whole table.
 """
 
 from __future__ import annotations
 
 import re
+import time
+import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -44,56 +52,80 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
-_WRITTEN: dict[tuple[str, str], tuple[DataFrame, DataFrame, list[str]]] = {}
+#: Versions written by each application, per stage: the plan, the state of its input files and the scan.
+_WRITTEN: dict[tuple[str, str], list[tuple[DataFrame, tuple, DataFrame, str]]] = {}
 
 
 def _plain(path: str) -> str:
-    return re.sub(r"^file:/+", "/", path)
+    return re.sub(r"^file:/+", "/", unquote(path))
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def input_state(df: DataFrame) -> tuple:
+    """Name, size and modification time of every file that ``df`` reads."""
+    spark = df.sparkSession
+    files = sorted(df.inputFiles())
+    known = {}
+    for folder in {f.rsplit("/", 1)[0] for f in files}:
+        fs, where = _hadoop_path(spark, unquote(folder))
+        for status in fs.listStatus(where):
+            path, length, changed = re.search(
+                r"path=(.*?); .*?length=(\d+);.*?modification_time=(\d+)", f"{status.toString()};length=0;").groups()
+            known[_plain(path)] = int(length), int(changed)
+    return tuple((_plain(f), known.get(_plain(f))) for f in files)
+
 
+def table_state(spark: SparkSession, data_dir: str, names: Iterable[str]) -> tuple:
+    """:func:`input_state` of several raw tables."""
+    return tuple(input_state(read_table(spark, data_dir, name)) for name in names)
 
-def _forget_readers(app: str, path: str) -> None:
-    """Drop remembered writes whose plans read ``path``: its rows are about to change."""
-    prefix = _plain(path).rstrip("/") + "/"
-    for key in [k for k, v in _WRITTEN.items() if k[0] == app and any(f.startswith(prefix) for f in v[2])]:
-        del _WRITTEN[key]
+
+def _point_to(spark: SparkSession, path: str, version: str) -> None:
+    fs, pointer = _hadoop_path(spark, f"{path}/current.txt")
+    out = fs.create(pointer, True)
+    out.write(bytearray(version.encode()))
+    out.close()
+
+
+def stage_path(spark: SparkSession, name: str) -> str:
+    """Folder of the current version of the stage table ``name``."""
+    path = output_path(spark, name)
+    return f"{path}/{spark.read.text(f'{path}/current.txt').first()[0]}"
 
 
 def write_stage(df: DataFrame, spark: SparkSession, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the stage table ``name`` with ``df`` and return a scan of it.
-
-    The write is an overwrite, so a rerun after a stop leaves exactly the
-    rows of the successful run. Within one application, writing the same plan
-    to the same table again returns the earlier scan instead: the rows are
-    already there, and scans handed out before stay valid because their files
-    are not replaced underneath them. A write forgets every remembered write
-    whose plan reads the table being replaced, since the same plan over new
-    input rows is a different result.
+    """Make ``df`` the current version of the stage table ``name`` and return a scan of it.
+
+    Scans of earlier versions stay valid. Within one application, the version
+    that the same plan gave is used again while the files it reads are
+    unchanged in name, size and time.
     """
     path = output_path(spark, name)
-    key = (spark.sparkContext.applicationId, path)
-    earlier = _WRITTEN.get(key)
-    if earlier is not None and earlier[0].sameSemantics(df):
-        return earlier[1]
-    _forget_readers(key[0], path)
-    writer = df.write.mode("overwrite").option("compression", "snappy")
+    versions = _WRITTEN.setdefault((spark.sparkContext.applicationId, path), [])
+    state = input_state(df)
+    for plan, seen, scan, version in reversed(versions):
+        if seen == state and plan.sameSemantics(df):
+            _point_to(spark, path, version)
+            return scan
+    version = f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(f"{path}/{version}")
+    _point_to(spark, path, version)
     # the declared schema lets an empty result read back as an empty table
-    scan = spark.read.schema(df.schema).parquet(path).select(*df.columns)
-    _WRITTEN[key] = (df, scan, [_plain(f) for f in df.inputFiles()])
+    scan = spark.read.schema(df.schema).parquet(f"{path}/{version}").select(*df.columns)
+    versions.append((df, state, scan, version))
     return scan
 
 
-def is_current(spark: SparkSession, name: str, scan: DataFrame) -> bool:
-    """Whether ``scan`` is still the scan of the latest write of the stage table ``name`` in this application."""
-    entry = _WRITTEN.get((spark.sparkContext.applicationId, output_path(spark, name)))
-    return entry is not None and entry[1] is scan
-
-
 def read_stage(spark: SparkSession, name: str) -> DataFrame:
-    """Scan a stage table written earlier by :func:`write_stage`."""
-    return spark.read.parquet(output_path(spark, name))
+    """Scan the current version of a stage table written by :func:`write_stage`."""
+    return spark.read.parquet(stage_path(spark, name))
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

@@ -2,16 +2,13 @@
 
 Both jobs read their log as a file stream with a declared schema, so a new
 file in the source folder is picked up by the next micro-batch and nothing
-is inferred. Replayed copies share their key (``row_no`` or ``imp_id``) and
-their arrival time, so duplicates are dropped with
-``dropDuplicatesWithinWatermark`` over a watermark on the arrival column:
-the dedup state holds only keys seen within the horizon, not every key ever
-seen. The watermark is on arrival time, which only moves forward, so rows
-that are late in event time are never dropped.
-
-Progress lives in a checkpoint folder; a restarted query resumes from the
-last committed batch, and the sinks are exactly-once (the file sink's commit
-log, or a whole-table overwrite per batch).
+is inferred. Rows may arrive however late, in any order of files.
+
+Replayed copies share their key (``row_no`` or ``imp_id``) and all their
+times. A batch therefore drops the rows whose key is already written under
+the same day, and reads only the days it touches. Each batch writes a folder
+named by its number: a batch repeated after a failure replaces its own rows,
+and no other files ever change.
 """
 
 from __future__ import annotations
@@ -25,8 +22,6 @@ from recspark.operators.cleaning import epoch_to_timestamp
 from recspark.session import checkpoint_root, output_path
 from recspark.sources.schemas import IMPRESSIONS, WATCH_LOG
 
-DEDUP_HORIZON = "3 days"
-
 RAW_WATCH_COLUMNS = ["row_no", "user_id", "item_id", "play_duration", "video_duration", "epoch_time", "watch_ratio",
                      "ingest_time", "event_time"]
 HOURLY_COLUMNS = ["model_version", "hour", "impressions", "clicks", "ctr", "mean_score", "scored"]
@@ -60,61 +55,90 @@ def stream_checkpoint(spark: SparkSession, name: str) -> str:
     return f"{base}/streams/{name}"
 
 
-def raw_watch_rows(stream: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Arriving watch rows, each ``row_no`` once, renamed and with the event time added; nothing filtered."""
-    once = stream.withWatermark("ingest_time", horizon).dropDuplicatesWithinWatermark(["row_no"])
-    return once.select("row_no", "user_id", F.col("video_id").alias("item_id"), "play_duration", "video_duration",
+def batch_folder(table: str, batch_id: int) -> str:
+    return f"{table}/batch_id={batch_id}"
+
+
+def has_batches(spark: SparkSession, table: str) -> bool:
+    where = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/batch_id=*")
+    found = where.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(where)
+    return found is not None and len(found) > 0
+
+
+def append_new(batch: DataFrame, batch_id: int, table: str, key: str, time: str) -> DataFrame:
+    """Write the rows of ``batch`` that ``table`` lacks, each ``key`` once, and return them.
+
+    ``day`` is the day of ``time`` and partitions each batch's folder.
+    """
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates([key]).withColumn("day", F.to_date(time))
+    if has_batches(spark, table):
+        # one value for each day in the batch
+        days = [r.day for r in rows.select("day").distinct().collect()]
+        written = spark.read.parquet(table).where((F.col("batch_id") != batch_id) & F.col("day").isin(days))
+        rows = rows.join(written.select(key), key, "left_anti").select(*rows.columns)
+    rows.write.mode("overwrite").partitionBy("day").parquet(batch_folder(table, batch_id))
+    return spark.read.schema(rows.schema).parquet(batch_folder(table, batch_id))
+
+
+def raw_watch_rows(rows: DataFrame) -> DataFrame:
+    """Raw watch rows, renamed and with the event time added; nothing filtered."""
+    return rows.select("row_no", "user_id", F.col("video_id").alias("item_id"), "play_duration", "video_duration",
                        "epoch_time", "watch_ratio", "ingest_time",
                        epoch_to_timestamp(F.col("epoch_time")).alias("event_time"))
 
 
+def started(stream: DataFrame, handle, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
 def start_watch_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
-                       files_per_batch: int | None = None, available_now: bool = True,
-                       horizon: str = DEDUP_HORIZON):
+                       files_per_batch: int | None = None, available_now: bool = True):
     """Start appending arriving watch rows from ``source`` to the Parquet table ``table``.
 
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it keeps running. Returns the ``StreamingQuery``.
     """
-    rows = raw_watch_rows(file_stream(spark, WATCH_LOG, source, files_per_batch), horizon)
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", table))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        append_new(raw_watch_rows(batch), batch_id, table, "row_no", "ingest_time")
 
-
-def hourly_serving(stream: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Impressions, clicks and score statistics per model version and served hour, each ``imp_id`` once."""
-    once = stream.withWatermark("ingest_time", horizon).dropDuplicatesWithinWatermark(["imp_id"])
-    return once.groupBy("model_version", F.date_trunc("hour", F.col("served_at")).alias("hour")).agg(
-        F.count(F.lit(1)).alias("impressions"), F.sum(F.col("clicked").cast("long")).alias("clicks"),
-        F.sum("score").alias("score_sum"), F.count("score").alias("scored"))
+    return started(file_stream(spark, WATCH_LOG, source, files_per_batch), ingest, checkpoint, available_now)
 
 
-def finish_hourly(df: DataFrame) -> DataFrame:
-    """Derived columns of the hourly table: click rate and mean score (null when nothing was scored)."""
-    return df.select("model_version", "hour", F.col("impressions").cast("long"), F.col("clicks").cast("long"),
-                     (F.col("clicks") / F.col("impressions")).alias("ctr"),
-                     F.when(F.col("scored") > 0, F.col("score_sum") / F.col("scored")).alias("mean_score"),
-                     F.col("scored").cast("long"))
+def hourly_serving(rows: DataFrame) -> DataFrame:
+    """Impressions, clicks, click rate and mean score (null when nothing was scored) per model version and hour."""
+    counted = rows.groupBy("model_version", F.date_trunc("hour", F.col("served_at")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("impressions"), F.sum(F.col("clicked").cast("long")).alias("clicks"),
+        F.avg("score").alias("mean_score"), F.count("score").alias("scored"))
+    return counted.withColumn("ctr", F.col("clicks") / F.col("impressions")).select(*HOURLY_COLUMNS)
 
 
 def start_serving_monitor(spark: SparkSession, source: str, table: str, checkpoint: str,
-                          files_per_batch: int | None = None, available_now: bool = True,
-                          horizon: str = DEDUP_HORIZON):
-    """Start keeping the hourly serving table ``table`` up to date from the impression stream.
-
-    The aggregate runs in complete mode: its state is one row per (model
-    version, hour), which grows with time, not with traffic. Each batch
-    overwrites the table with the full current result, so a batch replayed
-    after a failure writes the same table again and nothing is counted twice.
-    """
-    hourly = hourly_serving(file_stream(spark, IMPRESSIONS, source, files_per_batch), horizon)
+                          files_per_batch: int | None = None, available_now: bool = True):
+    """Start keeping hourly serving figures up to date from the impression stream.
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        finish_hourly(batch).write.mode("overwrite").parquet(table)
-
-    writer = (hourly.writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    New impressions go to ``<table>/impressions``. The hours that they touch
+    are counted again from all their impressions, and the new figures go to
+    ``<table>/hourly``, where the latest batch of an hour is the valid one.
+    """
+    raw, hourly = f"{table}/impressions", f"{table}/hourly"
+
+    def monitor(batch: DataFrame, batch_id: int) -> None:
+        new = append_new(batch, batch_id, raw, "imp_id", "served_at")
+        hours = new.select(F.date_trunc("hour", F.col("served_at")).alias("_hour")).distinct()
+        # one value for each day in the batch
+        days = [r.day for r in new.select("day").distinct().collect()]
+        touched = batch.sparkSession.read.parquet(raw).where(F.col("day").isin(days)).join(
+            hours, F.date_trunc("hour", F.col("served_at")) == F.col("_hour"), "left_semi")
+        hourly_serving(touched).write.mode("overwrite").parquet(batch_folder(hourly, batch_id))
+
+    return started(file_stream(spark, IMPRESSIONS, source, files_per_batch), monitor, checkpoint, available_now)
+
+
+def read_hourly(spark: SparkSession, table: str) -> DataFrame:
+    """The hourly figures that :func:`start_serving_monitor` keeps, one row per model version and hour."""
+    rows = spark.read.parquet(f"{table}/hourly")
+    latest = rows.groupBy("model_version", "hour").agg(F.max_by(
+        F.struct(*HOURLY_COLUMNS[2:]), "batch_id").alias("_latest"))
+    return latest.select("model_version", "hour", "_latest.*").select(*HOURLY_COLUMNS)

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from recspark.plans import retrieval as RP
+from recspark.sources.tables import stage_path
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duckdb_query
 
@@ -91,8 +92,7 @@ def test_attention_pool_matches_brute_force(spark):
     d = data_dir("sf0.001")
     inputs = RP.model_inputs(spark, d).toPandas()
     index = duckdb_query("SELECT item_id, CAST(row_number() OVER (ORDER BY item_id) AS INTEGER) AS idx FROM "
-                         "(SELECT DISTINCT item_id FROM read_parquet('" + spark.conf.get("spark.recspark.output.dir")
-                         + "/watch/cleaned/*.parquet'))", d)
+                         "(SELECT DISTINCT item_id FROM read_parquet('" + stage_path(spark, "watch/cleaned") + "/*.parquet'))", d)
     item_of = dict(zip(index.idx, index.item_id))
     vecs = {r.item_id: np.asarray(r.vec, dtype=np.float64)
             for r in duckdb_query("SELECT * FROM item_vecs", d).itertuples()}

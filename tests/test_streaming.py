@@ -44,9 +44,20 @@ def test_serving_monitor_restart_counts_once(spark, tmp_path):
     S.start_serving_monitor(spark, src, table, ckpt).awaitTermination()
     _fill(src, "b", [whole.slice(cut), whole.slice(0, 25)])
     S.start_serving_monitor(spark, src, table, ckpt).awaitTermination()
-    got = spark.read.parquet(table).toPandas()
+    got = S.read_hourly(spark, table).toPandas()
     once = whole.to_pandas().drop_duplicates(subset=["imp_id"])
     assert got.impressions.sum() == len(once)
     assert got.clicks.sum() == once.clicked.sum()
     assert got.scored.sum() == once.score.notna().sum()
     assert ((got.ctr >= 0) & (got.ctr <= 1)).all()
+
+
+def test_older_file_arriving_last_loses_nothing(spark, tmp_path):
+    whole = pq.read_table(os.path.join(data_dir("sf0.001"), "watch_log.parquet"))
+    cut = whole.num_rows // 2
+    src, table, ckpt = str(tmp_path / "src"), str(tmp_path / "raw"), str(tmp_path / "ckpt")
+    _fill(src, "late", [whole.slice(cut)])
+    S.start_watch_ingest(spark, src, table, ckpt).awaitTermination()
+    _fill(src, "early", [whole.slice(0, cut)])
+    S.start_watch_ingest(spark, src, table, ckpt).awaitTermination()
+    assert spark.read.parquet(table).count() == whole.to_pandas().row_no.nunique()
