@@ -43,10 +43,10 @@ def texts_of(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 class Memo(dict):
-    """A dictionary that computes missing values and is emptied when it holds ``limit`` of them.
+    """A dictionary of words that computes missing values and is emptied when it holds ``limit`` of them.
 
-    Natural text repeats its words, so work per distinct word is done once for each worker process. The limit
-    bounds memory and has no effect on results.
+    Natural text repeats its words, so work per distinct word is done once for each worker process. The limit, and
+    not keeping words over 64 characters, bounds memory and has no effect on results.
     """
 
     def __init__(self, compute: Callable, limit: int = 400_000):
@@ -55,9 +55,11 @@ class Memo(dict):
         self.limit = limit
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if len(key) <= 64:
+            if len(self) >= self.limit:
+                self.clear()
+            self[key] = value
         return value
 
 

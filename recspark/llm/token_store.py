@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,9 +27,8 @@ from recspark.llm.common import Memo, texts_of
 #: How the vocabulary's byte-level step divides text before it merges bytes.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_START = re.compile(r" (?=\S)")
-LOOSE_SPACE = re.compile(r" (?:\s|$)|^ ")
+ODD_SPACE = re.compile(r"[^\S \n]")
 MEMO_WORDS = 800_000
-MEMO_CHARS = 64
 SAMPLE_DOCUMENTS = 1_000
 SAMPLE_TEXT_CHARS = 20_000
 DICTIONARY_BYTES = 64 * 1024
@@ -39,11 +39,16 @@ BLOCKS = ("part int, position long, doc_ids array<{id}>, n_tokens array<int>, en
           "dictionary_hash string, payload binary")
 
 
-def byte_characters() -> dict[int, str]:
+def byte_characters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
-    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+    return [chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256)]
+
+
+def single_spaced(text: str) -> bool:
+    """Whether every space stands between two words, so that splitting at spaces is splitting before words."""
+    return not ("  " in text or " \n" in text or text[:1] == " " or text[-1:] == " " or ODD_SPACE.search(text))
 
 
 class TokenEncoder:
@@ -63,13 +68,12 @@ class TokenEncoder:
 
     def encode_part(self, text: str) -> bytes:
         ids = [token.id for part in self.parts.findall(text)
-               for token in self.model.tokenize(part.encode().decode("latin-1").translate(self.characters))]
-        return np.array(ids, dtype=f"<u{self.width}").tobytes()
+               for token in self.model.tokenize("".join(map(self.characters.__getitem__, part.encode())))]
+        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def encode(self, text: str) -> bytes:
-        first, *words = WORD_START.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
-        return self.encode_part(first) + b"".join(
-            self.words[w] if len(w) < MEMO_CHARS else self.encode_part(" " + w) for w in words)
+        first, *words = text.split(" ") if single_spaced(text) else WORD_START.split(text)
+        return self.encode_part(first) + b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
@@ -86,11 +90,13 @@ def codec(dictionary: bytes) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDe
 def train_dictionary(docs: DataFrame, vocabulary: str) -> bytes:
     """A zstandard dictionary from the id arrays of at most ``SAMPLE_DOCUMENTS`` documents.
 
-    The sample takes whole documents of up to ``SAMPLE_TEXT_CHARS`` characters in the order of a hash of their
-    ids. Long documents gain nothing from a dictionary. Too few documents give an empty dictionary.
+    The sample takes documents in the order of a hash of their ids, without those of over ``SAMPLE_TEXT_CHARS``
+    characters, which gain nothing from a dictionary. Too few documents give an empty dictionary.
     """
-    sample = (docs.where(F.length("text").between(1, SAMPLE_TEXT_CHARS))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).select("text").collect())
+    ids = docs.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(
+        SAMPLE_DOCUMENTS)
+    sample = docs.where(F.col("doc_id").isin([row.doc_id for row in ids.collect()])).where(
+        F.length("text").between(1, SAMPLE_TEXT_CHARS)).select("text").limit(SAMPLE_DOCUMENTS).collect()
     coder = token_encoder(vocabulary)
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [coder.encode(row.text) for row in sample]).as_bytes()

@@ -13,7 +13,6 @@ from recspark.llm.common import Memo, map_batches, texts_of
 from recspark.llm.pieces import Pieces, load_pieces, model_bytes
 
 SPACED_WORD = re.compile(" +[^ ]*")
-MEMO_CHARS = 64
 MEMO_WORDS = 800_000
 COMMIT_EVERY = 64
 
@@ -96,10 +95,9 @@ class Encoder:
         if not self.pieces.word_bound:
             return self.segment(" " + text)
         if "  " in text or text[0] == " " or text[-1] == " ":
-            words = SPACED_WORD.findall(" " + text)
-            return b"".join(self.words[w[1:]] if len(w) <= MEMO_CHARS and w[1:2] != " " else self.segment(w)
-                            for w in words)
-        return b"".join(self.words[w] if len(w) < MEMO_CHARS else self.segment(" " + w) for w in text.split(" "))
+            return b"".join(self.words[w[1:]] if w[1:2] != " " else self.segment(w)
+                            for w in SPACED_WORD.findall(" " + text))
+        return b"".join(map(self.words.__getitem__, text.split(" ")))
 
     def decode(self, ids) -> str:
         return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")[1:]
