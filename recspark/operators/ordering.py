@@ -12,6 +12,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from recspark.operators.common import with_scalars
+
+#: About how many sort keys of a hot group are looked at to split it.
+SAMPLE_KEYS = 20_000
 
 
 def order_spec(name: str, ascending: bool = True, nulls_last: bool | None = None) -> tuple[str, bool, bool]:
@@ -31,84 +37,109 @@ def sort_column(spec) -> Column:
     return c.desc_nulls_last() if nulls_last else c.desc_nulls_first()
 
 
-def _bucket_expr(value: Column, splits: Column, n: int) -> Column:
-    """Index of the first split greater than ``value`` (0..n), by binary search.
-
-    The search is a nested CASE over the split array: log2(n) comparisons per
-    row, all inside generated code.
-    """
-    def search(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value < F.element_at(splits, mid + 1), search(lo, mid)).otherwise(search(mid + 1, hi))
-    return search(0, n)
+def _sort_key(df: DataFrame, specs: Sequence[tuple[str, bool, bool]]) -> Column:
+    """A struct whose ascending order is the order of ``specs``, up to the first column that has no reverse."""
+    parts = [F.lit(0).alias("k")]
+    for i, (name, ascending, nulls_last) in enumerate(specs):
+        c, kind = F.col(name), df.schema[name].dataType
+        place = F.when(c.isNull(), 2 if nulls_last else -2)
+        if isinstance(kind, (T.FloatType, T.DoubleType)):
+            place = place.when(F.isnan(c), 1 if ascending else -1)
+            value = F.when(~F.isnan(c), c if ascending else -c)
+        elif ascending:
+            value = c
+        elif isinstance(kind, T.IntegralType):
+            value = F.bitwise_not(c)
+        else:
+            break
+        parts += [place.otherwise(0).alias(f"p{i}"), value.alias(f"v{i}")]
+    return F.struct(*parts)
+
+
+def _bucket(key: Column, cuts: Column, splits: int) -> Column:
+    """How many of the ascending ``cuts`` are not above ``key``, by binary search."""
+    steps = [1 << i for i in reversed(range(splits.bit_length()))]
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0),
+                       lambda at, step: F.when(key >= F.get(cuts, at + step - 1), at + step).otherwise(at))
 
 
 def with_group_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence,
-                         pos_col: str = "pos", size_col: str | None = None,
+                         pos_col: str = "pos", size_col: str | None = None, weight_col: str | None = None,
                          hot_rows: int = 200_000, splits: int = 255) -> DataFrame:
     """Add each row's 0-based position within its group, in ``order``.
 
     ``order`` lists column names or ``order_spec`` tuples; it must be total
     within a group (end it with a unique column), or positions among tied rows
-    are arbitrary. With ``size_col`` the group's row count is added too.
+    are arbitrary. With ``size_col`` the group's row count is added too. With
+    ``weight_col`` a row stands for that many equal rows, and its position is
+    that of the first of them.
 
     Plan. Groups are counted with a partial aggregate. A group with more than
-    ``hot_rows`` rows is split into sub-buckets at approximate quantiles of
-    its leading order column, so its rows spread over ``splits + 1`` tasks;
-    other groups form one bucket. Rows are numbered by a window over
-    (group, bucket), and the row counts of earlier buckets of the same group,
-    taken from a table with one row per (group, bucket), are added. Every step
-    is deterministic, so recomputing a lost partition gives the same numbers.
+    ``hot_rows`` rows is split into buckets at quantiles of its whole sort key,
+    taken from about ``SAMPLE_KEYS`` of its keys, so its rows spread over
+    ``splits + 1`` tasks even if the leading column is constant; other groups
+    form one bucket. Rows are numbered by a window over (group, bucket), and
+    the row counts of earlier buckets of the same group, taken from a table
+    with one row per (group, bucket), are added. Every step is deterministic,
+    so recomputing a lost partition gives the same numbers.
     """
     group_cols = list(group_cols)
     specs = [_norm(s) for s in order]
-    lead, lead_asc, lead_nulls_last = specs[0]
-    counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_gsize"))
-    hot = counts.where(F.col("_gsize") > hot_rows)
-
-    key = F.col(lead).cast("double")
-    key = key if lead_asc else -key
-    fractions = [(i + 1) / (splits + 1) for i in range(splits)]
-    if group_cols:
-        hot_keys = hot.select(*group_cols)
-        join_keys = group_cols
-    else:
-        hot_keys = hot.select(F.lit(1).alias("_one"))
-        df = df.withColumn("_one", F.lit(1))
-        join_keys = ["_one"]
-    # hot groups are few (at most rows / hot_rows of them), so the tables of
-    # hot keys and of their cut points are small by construction
-    cuts = (df.join(F.broadcast(hot_keys), join_keys, "left_semi")
-            .withColumn("_key", key)
-            .groupBy(*join_keys)
-            .agg(F.percentile_approx("_key", fractions, 10_000).alias("_cuts")))
-    with_cuts = df.join(F.broadcast(cuts), join_keys, "left")
-    null_bucket = F.lit(splits + 1) if lead_nulls_last else F.lit(-1)
-    bucket = (F.when(F.col("_cuts").isNull(), F.lit(0))
-              .when(F.col(lead).isNull(), null_bucket)
-              .otherwise(_bucket_expr(key, F.col("_cuts"), splits)))
-    bucketed = with_cuts.withColumn("_bucket", bucket).drop("_cuts", "_one")
-    df = df.drop("_one")
-
-    blocks = bucketed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_bcnt"))
+    weight = F.col(weight_col) if weight_col else F.lit(1)
+    hot = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_gsize")).where(F.col("_gsize") > hot_rows)
+    keyed = df.withColumn("_key", _sort_key(df, specs))
+    one_in = F.ceil(F.col("_gsize") / SAMPLE_KEYS)
+    of_hot = keyed.join(hot, group_cols) if group_cols else with_scalars(keyed, hot)
+    sampled = of_hot.where(F.pmod(F.xxhash64("_key"), one_in) == 0).groupBy(*group_cols).agg(
+        F.sort_array(F.collect_set("_key")).alias("_keys"))
+    cuts = sampled.select(*group_cols, F.transform(
+        F.sequence(F.lit(1), F.lit(splits)),
+        lambda i: F.get("_keys", F.floor(i * F.size("_keys") / (splits + 1)).cast("int"))).alias("_cuts"))
+    with_cuts = keyed.join(cuts, group_cols, "left") if group_cols else with_scalars(keyed, cuts)
+    bucketed = with_cuts.withColumn("_bucket", F.when(F.col("_cuts").isNull(), 0).otherwise(
+        _bucket(F.col("_key"), F.col("_cuts"), splits))).drop("_cuts", "_key")
+
+    blocks = bucketed.groupBy(*group_cols, "_bucket").agg(F.sum(weight).alias("_bcnt"))
     by_group = Window.partitionBy(*group_cols)
     earlier = by_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_bcnt").over(earlier), F.lit(0)))
     if size_col:
         blocks = blocks.withColumn("_size", F.sum("_bcnt").over(by_group))
     blocks = blocks.drop("_bcnt")
-    numbered = bucketed.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*group_cols, "_bucket")
-                                      .orderBy(*[sort_column(s) for s in specs])) - 1)
-    joined = numbered.join(blocks, [*group_cols, "_bucket"], "inner")
+    in_bucket = Window.partitionBy(*group_cols, "_bucket").orderBy(*[sort_column(s) for s in specs])
+    local = (F.coalesce(F.sum(weight).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+             if weight_col else F.row_number().over(in_bucket) - 1)
+    joined = bucketed.withColumn("_local", local).join(blocks, [*group_cols, "_bucket"], "inner")
     out = joined.withColumn(pos_col, (F.col("_offset") + F.col("_local")).cast("long"))
     if size_col:
         out = out.withColumn(size_col, F.col("_size").cast("long"))
     return out.select(*df.columns, pos_col, *([size_col] if size_col else []))
 
 
+def group_quantiles(df: DataFrame, group_col: str, value_col: str, fractions: Sequence[float],
+                    hot_rows: int = 200_000) -> DataFrame:
+    """Exact quantiles of each group as the array ``quantiles``, interpolated between the closest ranks.
+
+    Equal values are counted first, and the distinct ones are numbered over many tasks, so no task holds all
+    values of a group. Nulls are ignored; a group without values has no row.
+    """
+    counted = df.where(F.col(value_col).isNotNull()).groupBy(group_col, value_col).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    placed = with_group_positions(counted, [group_col], [value_col], "_first", "_all", "_rows", hot_rows)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("_first")) & (rank < F.col("_first") + F.col("_rows")), F.col(value_col)))
+
+    ranks = [F.lit(f) * (F.col("_all") - 1) for f in fractions]
+    ends = placed.groupBy(group_col, "_all").agg(*[
+        at(end(rank)).alias(f"{name}{i}") for i, rank in enumerate(ranks)
+        for name, end in (("_low", F.floor), ("_high", F.ceil))])
+    return ends.select(group_col, F.array(*[
+        F.when(F.floor(rank) == F.ceil(rank), F.col(f"_low{i}")).otherwise(
+            (F.ceil(rank) - rank) * F.col(f"_low{i}") + (rank - F.floor(rank)) * F.col(f"_high{i}"))
+        for i, rank in enumerate(ranks)]).alias("quantiles"))
+
+
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence, k: int,
                     rank_col: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows of each group in ``order``, numbered from 1.
