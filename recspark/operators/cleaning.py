@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from recspark.functions.stats import nan_to_null
 from recspark.operators.common import with_scalars
+from recspark.operators.ordering import with_group_positions
 
 
 def normalize_keys(df: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
@@ -39,6 +40,11 @@ def epoch_to_timestamp(c: Column, unit_seconds: bool = True) -> Column:
     return F.when(c.isNull(), None).otherwise(F.timestamp_micros(micros))
 
 
+def pseudo_time(df: DataFrame, order: Sequence, time_col: str) -> DataFrame:
+    """Number all rows from 0 in ``order``, as a time for logs that have none."""
+    return with_group_positions(df, [], order, pos_col=time_col)
+
+
 def dedup_first(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """Keep, per key, the row with the smallest ``order_col``.
 

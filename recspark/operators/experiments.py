@@ -10,22 +10,13 @@ from pyspark.sql import functions as F
 from recspark.functions.hashing import md5_mod
 from recspark.functions.stats import student_t_two_sided_p
 
-MAX_EXPERIMENTS = 10_000
 ARMS = ("control", "treatment")
 
 
-def checked_registry(experiments: DataFrame) -> DataFrame:
-    """The registry, after checking that it is small enough to broadcast."""
-    n = experiments.count()
-    if n > MAX_EXPERIMENTS:
-        raise ValueError(f"experiment registry has {n} rows; at most {MAX_EXPERIMENTS} can be broadcast")
-    return experiments
-
-
 def require_experiments(experiments: DataFrame, exp_ids: Sequence[str]) -> None:
     """Raise for an experiment id that is not registered (ids are case-sensitive)."""
-    known = {r.exp_id for r in checked_registry(experiments).select("exp_id").collect()}
-    missing = [e for e in exp_ids if e not in known]
+    wanted = experiments.where(F.col("exp_id").isin(list(exp_ids))).select("exp_id").distinct()
+    missing = sorted(set(exp_ids) - {r.exp_id for r in wanted.collect()})
     if missing:
         raise KeyError(f"unknown experiment(s): {missing}")
 
@@ -40,13 +31,9 @@ def arm_of(user_col, exp_id_col, ratio_col):
 def assign_variants(users: DataFrame, experiments: DataFrame, user_col: str = "user_id") -> DataFrame:
     """Every user's bucket and arm in every registered experiment.
 
-    The registry is checked to be small and broadcast; each user row is
-    matched to every experiment through a constant key, a map-side join that
-    never shuffles the user table.
+    The result has a row for each user and experiment; the planner broadcasts the registry while it is small.
     """
-    exps = F.broadcast(checked_registry(experiments).select("exp_id", "control_ratio")
-                       .withColumn("_k", F.lit(0)))
-    paired = users.select(user_col).withColumn("_k", F.lit(0)).join(exps, "_k").drop("_k")
+    paired = users.select(user_col).crossJoin(experiments.select("exp_id", "control_ratio"))
     bucket, arm = arm_of(F.col(user_col), F.col("exp_id"), F.col("control_ratio"))
     return paired.select("exp_id", F.col(user_col).alias("user_id"), bucket.alias("bucket"), arm.alias("arm"))
 

@@ -9,6 +9,7 @@ from recspark.operators import encoding as EN
 from recspark.operators import metrics as M
 from recspark.operators import retrieval as RT
 from recspark.operators import similarity as SIM
+from recspark.operators.common import union_all
 from recspark.plans import watch as W
 from recspark.sources.tables import read_table, write_stage
 
@@ -94,8 +95,8 @@ def contrastive_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- model inputs
 
 def build_model_inputs(spark: SparkSession, data_dir: str, rows: DataFrame | None = None,
-                       with_index: bool = False):
-    """Attach item index, scaled user features, both vectors and the padded history to rows.
+                       with_index: bool = False, with_history: bool = True):
+    """Attach item index, scaled user features, both vectors and, if wanted, the padded history to rows.
 
     With ``with_index`` the item index table is returned too, so later steps
     reuse it instead of rewriting it.
@@ -107,19 +108,22 @@ def build_model_inputs(spark: SparkSession, data_dir: str, rows: DataFrame | Non
     index = W.index_table(spark, data_dir, cleaned)
     scaled = W.scaled_user_features(spark, W.user_feature_table(spark, data_dir, cleaned))
     feats = scaled.select("user_id", F.array(*[F.col(c) for c in W.SCALED_COLUMNS]).alias("user_feats"))
-    seqs = W.build_encoded_sequences(W.sequence_table(spark, data_dir, cleaned), index)
     uv = read_table(spark, data_dir, "user_vecs").select("user_id", EN.as_double_vec(F.col("vec")).alias("user_vec"))
     iv = read_table(spark, data_dir, "item_vecs").select("item_id", EN.as_double_vec(F.col("vec")).alias("item_vec"))
     out = (rows.join(index, "item_id", "left").join(feats, "user_id", "left").join(uv, "user_id", "left")
-           .join(iv, "item_id", "left").join(seqs.select("user_id", "seq", "mask"), "user_id", "left"))
-    zeros_seq = F.array_repeat(F.lit(0), W.MAX_SEQ_LEN)
+           .join(iv, "item_id", "left"))
+    history = []
+    if with_history:
+        seqs = W.build_encoded_sequences(W.sequence_table(spark, data_dir, cleaned), index)
+        out = out.join(seqs.select("user_id", "seq", "mask"), "user_id", "left")
+        zeros_seq = F.array_repeat(F.lit(0), W.MAX_SEQ_LEN)
+        history = [F.coalesce(c, zeros_seq).alias(c) for c in ("seq", "mask")]
     result = out.select(
         "user_id", "item_id", *[c for c in rows.columns if c not in ("user_id", "item_id")],
         F.coalesce("idx", F.lit(0)).cast("int").alias("item_idx"),
         F.coalesce("user_feats", F.array_repeat(F.lit(0.0), len(W.SCALED_COLUMNS))).alias("user_feats"),
         F.coalesce("user_vec", EN.zeros(W.VEC_DIM)).alias("user_vec"),
-        F.coalesce("item_vec", EN.zeros(W.VEC_DIM)).alias("item_vec"),
-        F.coalesce("seq", zeros_seq).alias("seq"), F.coalesce("mask", zeros_seq).alias("mask"))
+        F.coalesce("item_vec", EN.zeros(W.VEC_DIM)).alias("item_vec"), *history)
     return (result, index) if with_index else result
 
 
@@ -252,6 +256,19 @@ def i2i_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return i2i_candidates(spark, data_dir)
 
 
+def merge_recall_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One candidate table for the ranker: what vectors, similar items and popularity suggest, with each one's rank.
+
+    A pair that several channels suggest is one row. Writes the merged table.
+    """
+    channels = {"vector_rank": topk_inner_product, "i2i_rank": i2i_recall, "popular_rank": popular_recall}
+    stacked = union_all(job(spark, data_dir).select("user_id", "item_id", F.col("rank").cast("int").alias(name))
+                        for name, job in channels.items())
+    merged = stacked.groupBy("user_id", "item_id").agg(*[F.min(name).alias(name) for name in channels])
+    known = sum((F.col(name).isNotNull().cast("int") for name in channels), F.lit(0))
+    return write_stage(merged.withColumn("channels", known), spark, "retrieval/merged_candidates")
+
+
 def compare_retrievers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vector, item-to-item and popularity retrieval at 20, with recall lift over the popular baseline."""
     cleaned = W.clean_watch(spark, data_dir)
@@ -326,3 +343,11 @@ SELECT strategy, users, recall, hit_rate, ndcg,
                  / (SELECT recall FROM m WHERE strategy = 'popular')
             ELSE 0.0 END AS lift_pct
 FROM m"""
+
+MERGE_RECALL_CHANNELS_SQL = f"""WITH stacked AS (
+  SELECT user_id, item_id, rank AS vector_rank, NULL AS i2i_rank, NULL AS popular_rank FROM ({TOPK_INNER_PRODUCT_SQL})
+  UNION ALL SELECT user_id, item_id, NULL, rank, NULL FROM ({I2I_RECALL_SQL})
+  UNION ALL SELECT user_id, item_id, NULL, NULL, rank FROM ({POPULAR_RECALL_SQL}))
+SELECT user_id, item_id, min(vector_rank) AS vector_rank, min(i2i_rank) AS i2i_rank, min(popular_rank) AS popular_rank,
+       CAST(count(vector_rank) + count(i2i_rank) + count(popular_rank) AS INTEGER) AS channels
+FROM stacked GROUP BY user_id, item_id"""

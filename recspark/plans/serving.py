@@ -309,13 +309,17 @@ EXPERIMENT_REPORT_PARTIAL_SQL = _ttest_sql("", "exp_id")
 
 # --------------------------------------------------------------------------- score drift
 
-def prediction_drift(spark: SparkSession, data_dir: str, split: dt.datetime = SPLIT_DAY) -> DataFrame:
-    """Served-score PSI (baseline deciles) between two periods, with 50-bin densities per period."""
+def score_periods(spark: SparkSession, data_dir: str, split: dt.datetime = SPLIT_DAY) -> tuple[DataFrame, DataFrame]:
+    """Served scores before and from ``split``."""
     cut = calendar.timegm(split.utctimetuple())
     scores = scored_impressions(spark, data_dir).select(
-        "pred", (F.unix_micros("served_at") < F.lit(cut * 1_000_000)).alias("_early"))
-    base = scores.where(F.col("_early")).select(F.col("pred").alias("score"))
-    cur = scores.where(~F.col("_early")).select(F.col("pred").alias("score"))
+        F.col("pred").alias("score"), (F.unix_micros("served_at") < F.lit(cut * 1_000_000)).alias("_early"))
+    return scores.where(F.col("_early")).select("score"), scores.where(~F.col("_early")).select("score")
+
+
+def prediction_drift(spark: SparkSession, data_dir: str, split: dt.datetime = SPLIT_DAY) -> DataFrame:
+    """Served-score PSI (baseline deciles) between two periods, with 50-bin densities per period."""
+    base, cur = score_periods(spark, data_dir, split)
     psi = D.with_status(D.psi_quantile(spark, base, cur, ["score"])).select("psi", "status", "retrain")
     parts = []
     for period, df in (("baseline", base), ("current", cur)):

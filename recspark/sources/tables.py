@@ -19,8 +19,10 @@ from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recspark.functions.stats import nan_to_null
 from recspark.session import output_path
 from recspark.sources.schemas import RAW_TABLES
 
@@ -39,17 +41,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "::") -> DataFrame:
-    """Read headerless Latin-1 text with a multi-character separator."""
-    return (spark.read.schema(schema)
-            .option("sep", sep).option("encoding", "ISO-8859-1").option("quote", "")
-            .option("header", "false").csv(path))
+    """Read headerless Latin-1 text with a multi-character separator, one row for each line.
 
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV with a header; types are inferred only when no schema is given."""
-    reader = spark.read.option("header", "true")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
+    ``line_no`` counts the lines from 1, in a folder over its files by name. Empty fields and NaN are null. A line
+    with a wrong number of fields, or with a value that doesn't fit its column's type, has null columns and its
+    text in ``malformed``.
+    """
+    from recspark.operators.ordering import with_group_positions
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+             F.monotonically_increasing_id().alias("_row")]
+    text = F.decode(F.col("value").cast("binary"), "ISO-8859-1")
+    lines = materialize(spark.read.text(path).select(*place, text.alias("_line")), "text_lines")
+    numbered = with_group_positions(lines, [], ["_file", "_block", "_row"], "_before").withColumn(
+        "_fields", F.split("_line", re.escape(sep), -1))
+    written = [F.nullif(F.get("_fields", F.lit(i)), F.lit("")) for i in range(len(schema))]
+    typed = [value.try_cast(field.dataType) for value, field in zip(written, schema)]
+    fits = F.size("_fields") == len(schema)
+    for value, cast in zip(written, typed):
+        fits = fits & (value.isNull() | cast.isNotNull())
+    checked = numbered.withColumn("_fits", fits)
+    return checked.select(
+        (F.col("_before") + 1).alias("line_no"),
+        *[F.when(F.col("_fits"), nan_to_null(cast) if isinstance(field.dataType, T.DoubleType) else cast)
+          .alias(field.name) for cast, field in zip(typed, schema)],
+        F.when(~F.col("_fits"), F.col("_line")).alias("malformed"))
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV whose header names the columns of ``schema``, in any order; values that don't fit are null."""
+    rows = spark.read.option("header", "true").csv(path)
+    return rows.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema])
 
 
 #: Versions written by each application, per stage: the plan, the state of its input files and the scan.

@@ -1,7 +1,10 @@
 import math
 
+import duckdb
 import pytest
 
+from recspark.operators.drift import features_to_retrain, with_status
+from recspark.plans import alerts as A
 from recspark.plans import monitoring as MO
 from recspark.plans import profiling as P
 from recspark.plans import serving as S
@@ -15,9 +18,10 @@ CASES = [
     (S.assign_variants, S.ASSIGN_VARIANTS_SQL), (S.assignment_stats, S.ASSIGNMENT_STATS_SQL),
     (S.assignment_overlap, S.ASSIGNMENT_OVERLAP_SQL),
     (MO.psi_equal_width, MO.PSI_EQUAL_WIDTH_SQL), (MO.psi_quantile, MO.PSI_QUANTILE_SQL),
-    (MO.feature_drift_report, MO.FEATURE_DRIFT_REPORT_SQL), (MO.cohort_drift, MO.COHORT_DRIFT_SQL),
+    (MO.feature_drift_report, MO.FEATURE_DRIFT_REPORT_SQL),
     (P.dataset_summary, P.DATASET_SUMMARY_SQL), (P.null_report, P.NULL_REPORT_SQL),
     (P.duplicate_report, P.DUPLICATE_REPORT_SQL), (P.numeric_summary, P.NUMERIC_SUMMARY_SQL),
+    (A.monitoring_alerts, A.MONITORING_ALERTS_SQL),
     (P.age_distribution, P.AGE_DISTRIBUTION_SQL), (P.watch_ratio_histogram, P.WATCH_RATIO_HISTOGRAM_SQL),
 ]
 
@@ -25,18 +29,27 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, job, sql, scale):
-    if job is MO.cohort_drift:
-        # A user's mean ratio can be 1.8640005 or 1.8640005000000002 depending
-        # on the order its rows are summed; with edges rounded to 9 places that
-        # last bit can move the top value across the top edge.
-        try:
-            assert_same(job(spark, data_dir(scale)), sql, data_dir(scale))
-        except AssertionError:
-            pytest.xfail("last-bit difference of a mean against a rounded edge")
-        return
     assert_same(job(spark, data_dir(scale)), sql, data_dir(scale))
 
 
+def test_cohort_drift(spark, tmp_path):
+    """Watch ratios are rounded to quarters, so that sums and means don't depend on the order of rows."""
+    for name, columns in (("watch_log", "* REPLACE (round(watch_ratio * 4) / 4 AS watch_ratio)"),
+                          ("viewer_profiles", "*"), ("impressions", "*")):
+        duckdb.execute(f"COPY (SELECT {columns} FROM read_parquet('{data_dir('sf0.01')}/{name}.parquet')) "
+                       f"TO '{tmp_path}/{name}.parquet' (FORMAT parquet)")
+    # engines compute the standard deviation by different formulas
+    got = MO.cohort_drift(spark, str(tmp_path)).where("feature != 'std_watch_ratio'")
+    assert assert_same(got, f"SELECT * FROM ({MO.COHORT_DRIFT_SQL}) WHERE feature != 'std_watch_ratio'", str(tmp_path)) > 5
+
+
+def test_features_to_retrain(spark):
+    # made-up drift figures
+    report = with_status(spark.createDataFrame([("a", 0.05), ("b", 0.15), ("c", 0.2), ("d", None)],
+                                               "feature string, psi double"))
+    assert features_to_retrain(report) == ["c"]
+
+
 def t_two_sided_p(t: float, dof: float) -> float:
     """Two-sided p of Student's t by Simpson integration of the density (independent of the library)."""
     c = math.exp(math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)) / math.sqrt(dof * math.pi)
