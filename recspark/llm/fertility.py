@@ -17,7 +17,8 @@ from recspark.llm.pieces import model_bytes
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-BAND_WIDTH = 5.0
+#: The usual width for outliers, in robust standard deviations.
+BAND_WIDTH = 3.0
 MIN_BAND_DOCUMENTS = 100
 #: A text of so many pieces has twice the variance of a very long one.
 SHORT_TEXT_PIECES = 300
@@ -94,7 +95,7 @@ def judged(docs: DataFrame, model_file: str, carry: list[str], text_col: str = "
     """Return :func:`measures` with ``base_failed``, ``outside`` and ``kept``.
 
     The base rules reject texts under 50 words and texts of which over half the words lie in repeated three-word
-    windows. Of the others, each language has a band for every measure: its median plus or minus five robust
+    windows. Of the others, each language has a band for every measure: its median plus or minus three robust
     standard deviations over all its documents, wider for short texts, whose figures vary more. ``outside`` names
     the measures that leave their band, and any such measure rejects a document. Languages with fewer than 100
     measured documents have no band; a null language is a language of its own. Repeated rows are judged alike,
