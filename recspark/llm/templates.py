@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -15,7 +16,7 @@ from recspark.llm.common import map_batches, saved, sized
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*+>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>|<[!?][^>]*+>""", re.I | re.S | re.X)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section select summary
     table tbody td tfoot th thead title tr ul""".split())
@@ -24,11 +25,16 @@ VOID = frozenset("hr".split())
 SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 AROUND = frozenset("head title nav header footer aside form menu select option dialog fieldset".split())
-AROUND_NAMES = re.compile(
-    r"(?:^|[-_\s])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|login|menu|nav"
-    r"|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|search|share|sharing|sidebar"
-    r"|social|sponsor\w*|subscribe|widget)(?:$|[-_\s])", re.I)
+#: Whole classes, ids and roles of such elements. Parts of names say nothing: has-comments is a class of articles.
+AROUND_NAMES = frozenset("""ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs
+    complementary consent contentinfo cookie cookies cookie-banner cookie-consent cookie-notice disclaimer footer
+    global-nav header login main-menu main-nav menu nav navbar navigation newsletter notice notices page-footer
+    page-header pager pagination popup promo promotion related related-articles related-posts search search-form share
+    share-buttons sharing sidebar site-footer site-header site-nav social social-links social-share sponsor sponsored
+    subscribe top-nav widget widget-area""".split())
+COMMENTS = frozenset("comment comments comment-list comments-area comments-section replies".split())
 MAIN = frozenset(("article", "main"))
+ROOTS = MAIN | {"html", "body"}
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)"
 LEAST_PAGES = 2
 
@@ -36,7 +42,7 @@ LEAST_PAGES = 2
 def blocks_of(page: str) -> list[tuple[tuple[str, ...], str]]:
     """The text blocks of a page in order, each with the labels of its elements from the outermost on.
 
-    A label is the tag with its classes, id and role. Inline tags don't end a block, and scripts, styles and
+    A label is the tag with its classes, role and id, the latter after a #. Inline tags don't end a block, and scripts, styles and
     comments vanish.
     """
     path: list[tuple[str, str]] = []
@@ -67,23 +73,42 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str]]:
         while path and path[-1][0] in SELF_ENDING.get(tag, ()):
             path.pop()
         if tag not in VOID:
-            names = " ".join(a or b or c for a, b, c in NAMES.findall(token[4] or ""))
-            path.append((tag, f"{tag} {names.lower()}".rstrip()))
+            names = ["#" * (kind.lower() == "id") + name for kind, a, b, c in NAMES.findall(token[4] or "")
+                     for name in (a or b or c).lower().split()]
+            path.append((tag, " ".join([tag, *names])))
     held.append(page[at:])
     flush()
     return found
 
 
-def around(label: str) -> bool:
-    """Whether an element holds what surrounds the main text, by its tag, class, id or role."""
-    tag, _, names = label.partition(" ")
-    return tag in AROUND or bool(names and AROUND_NAMES.search(names))
+@lru_cache(maxsize=100_000)
+def named(label: str, names: frozenset[str], ids: bool = True) -> bool:
+    return any((name.removeprefix("#") if ids else name) in names for name in label.split(" ")[1:])
+
+
+def around(label: str, ids: bool = True) -> bool:
+    """Whether an element holds what surrounds the main text, by its tag, class, role or, with ``ids``, its id."""
+    return label.split(" ")[0] in AROUND or named(label, AROUND_NAMES, ids) or named(label, COMMENTS, ids)
+
+
+def surroundings(path: tuple[str, ...]) -> bool:
+    """Whether a block of a page without an article stands in its surroundings; names of whole pages don't count."""
+    return any(around(label) for label in path if label.split(" ")[0] not in ROOTS)
 
 
 def in_article(path: tuple[str, ...]) -> bool:
-    """Whether a block stands in an element marked as main text, with nothing of the surroundings in between."""
-    first = next((i for i, label in enumerate(path) if label.split(" ")[0] in MAIN), None)
-    return first is not None and not any(map(around, path[first:]))
+    """Whether a block stands in an element marked as main text, with nothing of the surroundings in between.
+
+    The names of the main element and its article don't count, nor do ids inside it, which are the targets of links to its
+    sections. Articles in a list of comments are comments.
+    """
+    tags = [label.split(" ")[0] for label in path]
+    first = next((i for i, tag in enumerate(tags) if tag in MAIN), None)
+    if first is None:
+        return False
+    article = tags.index("article") if "article" in tags else first
+    return not any(around(label, ids=False) for i, label in enumerate(path) if i > first and i != article) and not any(
+        named(label, COMMENTS) for label in path[:first] if label.split(" ")[0] not in ROOTS)
 
 
 def token(*parts: str) -> int:
@@ -119,7 +144,7 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
             counts = Counter(t for path, text in found for t in (token(*path), token(*path, "", text)))
             articles.append(article)
             blocks.append([{"token": token(*path, "", text), "text": text} for path, text in found
-                           if (in_article(path) if article else not any(map(around, path)))])
+                           if (in_article(path) if article else not surroundings(path))])
             tokens.append([{"token": t, "n": n} for t, n in counts.items()])
         return pa.record_batch([batch.column(0), batch.column(1), batch.column(2), pa.array(articles, pa.bool_()),
                                 pa.array(blocks, block_type), pa.array(tokens, count_type)],
