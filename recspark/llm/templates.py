@@ -121,13 +121,13 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     The tokens of a page are its element paths and its text blocks in their elements. Tokens that occur equally
     often in the same pages of a host form an equivalence class. A class of several tokens that at least two pages
     and half of the host's pages share is valid, and the valid classes nest into the host's template: elements
-    with the text that always fills them. Everything else stands in slots.
+    with the text that always fills them. Everything else stands in slots. Pages of a host with the same main text
+    count as one page, so that copies of a page never make its text a template.
 
-    Main text is what an article element holds, all of it. In pages without one it is the text in slots. Either
-    way, menus, headers, footers, sidebars, forms, notices, adverts and comments are left out by the tags and
-    names of their elements, and scripts, styles and markup always. Blocks are joined by a newline. A null or
-    empty page has an empty text, pages without a host share one template, repeated rows stay, and other columns
-    are left out.
+    Main text is the text in slots, in pages with an article element only what that element holds. Menus,
+    headers, footers, sidebars, forms, notices, adverts and comments are left out by the tags and names of their
+    elements, and scripts, styles and markup always. Blocks are joined by a newline. A null or empty page has an
+    empty text, pages without a host share one template, repeated rows stay, and other columns are left out.
     """
     host = F.lower(F.coalesce(F.regexp_extract(F.col(f"`{url_col}`"), HOST, 1), F.lit("")))
     rows = pages.select(F.col(f"`{id_col}`").alias("page_id"), F.col(f"`{url_col}`").alias("url"), host.alias("host"),
@@ -137,31 +137,32 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     count_type = pa.list_(pa.struct([("token", pa.int64()), ("n", pa.int32())]))
 
     def parse(batch: pa.RecordBatch) -> pa.RecordBatch:
-        articles, blocks, tokens = [], [], []
+        contents, blocks, tokens = [], [], []
         for page in batch.column(3).to_pylist():
             found = blocks_of(page)
             article = any(in_article(path) for path, _ in found)
             counts = Counter(t for path, text in found for t in (token(*path), token(*path, "", text)))
-            articles.append(article)
-            blocks.append([{"token": token(*path, "", text), "text": text} for path, text in found
-                           if (in_article(path) if article else not surroundings(path))])
+            main = [(path, text) for path, text in found
+                    if (in_article(path) if article else not surroundings(path))]
+            contents.append(token(*(text for _, text in main)))
+            blocks.append([{"token": token(*path, "", text), "text": text} for path, text in main])
             tokens.append([{"token": t, "n": n} for t, n in counts.items()])
-        return pa.record_batch([batch.column(0), batch.column(1), batch.column(2), pa.array(articles, pa.bool_()),
+        return pa.record_batch([batch.column(0), batch.column(1), batch.column(2), pa.array(contents, pa.int64()),
                                 pa.array(blocks, block_type), pa.array(tokens, count_type)],
-                               names=["page_id", "url", "host", "article", "blocks", "tokens"])
+                               names=["page_id", "url", "host", "content", "blocks", "tokens"])
 
-    parsed = saved(map_batches(rows, parse, f"page_id {id_type}, url string, host string, article boolean, "
+    parsed = saved(map_batches(rows, parse, f"page_id {id_type}, url string, host string, content long, "
                                "blocks array<struct<token:long,text:string>>, tokens array<struct<token:long,n:int>>"),
                    "pages")
-    sizes = parsed.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
+    distinct = parsed.groupBy("host", "content").agg(F.min("tokens").alias("tokens"))
+    sizes = parsed.groupBy("host").agg(F.count_distinct("content").alias("host_pages"))
     # the sum of hashes of (page, count) stands for a token's occurrence vector over the pages of its host
-    vectors = parsed.select("host", "page_id", F.inline("tokens")).groupBy("host", "token").agg(
-        F.count(F.lit(1)).alias("pages"), F.sum(F.xxhash64("page_id", "n").cast("decimal(38,0)")).alias("vector"))
+    vectors = distinct.select("host", "content", F.inline("tokens")).groupBy("host", "token").agg(
+        F.count(F.lit(1)).alias("pages"), F.sum(F.xxhash64("content", "n").cast("decimal(38,0)")).alias("vector"))
     classes = vectors.where(F.col("pages") >= LEAST_PAGES).join(sizes, "host").where(
         "2 * pages >= host_pages").groupBy("host", "pages", "vector").agg(F.collect_list("token").alias("members"))
     template = saved(classes.where(F.size("members") > 1).groupBy("host").agg(
         F.flatten(F.collect_list("members")).alias("template")), "templates")
-    slots = F.filter("blocks", lambda b: F.col("article") | ~F.coalesce(
-        F.array_contains("template", b["token"]), F.lit(False)))
+    slots = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("template", b["token"]), F.lit(False)))
     return parsed.join(sized(template), "host", "left").select(
         "page_id", "url", F.array_join(F.transform(slots, lambda b: b["text"]), "\n").alias("text"))
