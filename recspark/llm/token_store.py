@@ -55,12 +55,14 @@ class TokenEncoder:
     """Encodes texts with a byte-level vocabulary of the tokenizers library, to packed little-endian ids.
 
     The byte-level step always cuts before a space that a word follows, so the text is encoded word by word, and
-    each worker keeps the ids of recent words. Strings that name special tokens count as ordinary text.
+    each worker keeps the ids of recent words. Texts with an added token of the vocabulary, such as <|endoftext|>,
+    are encoded whole by the library, which gives that token its single id.
     """
 
     def __init__(self, vocabulary: str):
-        tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer = tokenizer = Tokenizer.from_str(vocabulary)
         self.model = tokenizer.model
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.parts = regex.compile(BYTE_LEVEL_PATTERN)
         self.characters = byte_characters()
@@ -69,9 +71,14 @@ class TokenEncoder:
     def encode_part(self, text: str) -> bytes:
         ids = [token.id for part in self.parts.findall(text)
                for token in self.model.tokenize("".join(map(self.characters.__getitem__, part.encode())))]
+        return self.packed(ids)
+
+    def packed(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         first, *words = text.split(" ") if single_spaced(text) else WORD_START.split(text)
         return self.encode_part(first) + b"".join(map(self.words.__getitem__, words))
 
