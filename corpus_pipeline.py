@@ -11,25 +11,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recspark.llm import fertility, pseudonyms, simhash, spaced_seeds, viterbi
+from recspark.llm.common import saved
 from recspark.llm.queries import pseudonym_key, vocabulary
 from recspark.session import checkpoint_root, output_path
 from recspark.sources.tables import read_table
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """All rows with a number of their own in ``_row``, as ids may be null or repeat. Written, so that it stays."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that read like ordinary text of their language."""
     return fertility.good_documents(docs, vocabulary("piece_bpe_32k.model"))
 
 
 def unique(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near duplicates."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One row, the one with the smallest id, of each group of near duplicates.
+
+    Null ids come last, and of rows with the same id the first one stays.
+    """
+    rows = keyed(docs)
+    places = rows.select(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_row").alias("place"), "text")
+    first = simhash.near_duplicates(places, "place").where("doc_id._row = component_id._row").select("doc_id._row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def untested(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    return spaced_seeds.clean_documents(docs, read_table(spark, data_dir, "benchmark"))
+    return spaced_seeds.clean_documents(keyed(docs), read_table(spark, data_dir, "benchmark"), "_row").select(
+        *docs.columns)
 
 
 def private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
