@@ -74,9 +74,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Piece ids of every document."""
-    coded = viterbi.encode(read_table(spark, data_dir, "documents"), vocabulary("piece_bpe_32k.model"))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids")
+    """Piece ids of every document, with the checksum of the text that they decode to."""
+    model = vocabulary("piece_bpe_32k.model")
+    coded = viterbi.encode(read_table(spark, data_dir, "documents"), model)
+    decoded = viterbi.decode(coded.select(F.struct("doc_id", "ids").alias("row"), "ids"), model, "row")
+    return decoded.select("doc_id.doc_id", F.size("doc_id.ids").cast("long").alias("n_pieces"), "doc_id.ids",
+                          F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
