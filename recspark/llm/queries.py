@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recspark.llm import credentials, fertility, lattice, passages, simhash, spaced_seeds, templates, token_store, viterbi
+from recspark.llm import credentials, fertility, filter_audit, lattice, passages, simhash, spaced_seeds, templates, token_store, viterbi
 from recspark.llm import pseudonyms as private
 from recspark.session import checkpoint_root, output_path
 from recspark.sources.tables import read_table
@@ -96,3 +96,9 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     token_store.write_tokens(read_table(spark, data_dir, "documents"), path, vocabulary("byte_bpe_50k.json"))
     return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens",
                                                        F.crc32("ids").alias("ids_crc32"))
+
+
+def filter_audit_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters remove in every order, for the documents of each language."""
+    failed = filter_audit.failures(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return filter_audit.audited(failed)
