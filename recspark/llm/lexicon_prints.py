@@ -39,7 +39,7 @@ def terms(text: bytes) -> np.ndarray:
 
 def lexicon(docs: DataFrame, text_col: str = "text", least_share: float = LEAST_SHARE,
             most_share: float = MOST_SHARE) -> np.ndarray:
-    """The sorted hashes of all terms within a band of document frequency, counted over every whole text.
+    """The sorted hashes of all terms that a share of the documents within a band has, counted over every whole text.
 
     A document has some hundred distinct terms, so at most ``1 / least_share`` times as many can reach the least
     share, whatever the number of documents. That bounds the result, about a megabyte for ordinary prose.
@@ -51,14 +51,11 @@ def lexicon(docs: DataFrame, text_col: str = "text", least_share: float = LEAST_
         if not found:
             return None
         of_batch, n = np.unique(np.concatenate(found), return_counts=True)
-        # term 0 stands for the documents themselves
-        return pa.record_batch([pa.array(np.append(of_batch, np.uint64(0)).view(np.int64)),
-                                pa.array(np.append(n, len(found)).astype(np.int64))], names=["term", "n"])
-
-    counts = map_batches(texts, count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    total = F.broadcast(counts.where("term = 0").select(F.col("n").alias("total")))
-    band = counts.where("term <> 0").join(total, (F.col("n") >= F.lit(least_share) * F.col("total")) & (
-        F.col("n") <= F.lit(most_share) * F.col("total")))
+        return pa.record_batch([pa.array(of_batch.view(np.int64)), pa.array(n.astype(np.int64))], names=["term", "n"])
+
+    n_docs = docs.count()
+    band = map_batches(texts, count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).where(
+        F.col("n").between(least_share * n_docs, most_share * n_docs))
     return np.sort(band.select("term").toPandas()["term"].to_numpy(np.int64).view(np.uint64))
 
 

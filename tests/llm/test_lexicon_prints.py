@@ -19,7 +19,7 @@ def hashed(*words):
 def test_the_lexicon_is_the_band_of_document_frequencies(spark):
     texts = ["all two, once", "All two TWO", "all; half", "all half", "all half", "all half", None]
     docs = spark.createDataFrame([(t, 1) for t in texts], "text string, n int")
-    assert L.lexicon(docs, least_share=0.3, most_share=0.9).tolist() == hashed("two", "half")
+    assert L.lexicon(docs, least_share=0.28, most_share=0.8).tolist() == hashed("two", "half")
     assert L.lexicon(docs, least_share=0, most_share=1).tolist() == hashed("all", "two", "half", "once")
     assert L.lexicon(docs.limit(0)).tolist() == []
 
