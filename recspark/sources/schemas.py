@@ -30,6 +30,11 @@ IMPRESSIONS = _schema(("imp_id", L), ("user_id", L), ("item_id", L), ("model_ver
 USER_VECS = _schema(("user_id", L), ("vec", T.ArrayType(T.FloatType())))
 ITEM_VECS = _schema(("item_id", L), ("vec", T.ArrayType(T.FloatType())))
 EXPERIMENTS = _schema(("exp_id", S), ("control_ratio", D), ("descr", S))
+NET_UNITS = _schema(("unit_no", L), ("net", S), ("layer", I), ("unit", I), ("weights", T.ArrayType(T.FloatType())),
+                    ("bias", T.FloatType()), ("norm", T.ArrayType(T.FloatType())))
+USER_NET_VECS = _schema(("user_id", L), ("tower_vec", T.ArrayType(T.FloatType())))
+ITEM_NET_VECS = _schema(("item_id", L), *((name, T.ArrayType(T.FloatType())) for name in (
+    "tower_vec", "history_vec", "rank_vec")))
 
 RAW_TABLES = {
     "viewers": VIEWERS,
@@ -43,4 +48,7 @@ RAW_TABLES = {
     "user_vecs": USER_VECS,
     "item_vecs": ITEM_VECS,
     "experiments": EXPERIMENTS,
+    "net_units": NET_UNITS,
+    "user_net_vecs": USER_NET_VECS,
+    "item_net_vecs": ITEM_NET_VECS,
 }
