@@ -66,3 +66,11 @@ class Memo(dict):
 def sized(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
     """Mark a saved table for broadcast if it has at most ``most_rows`` narrow rows; else Spark shuffles the join."""
     return F.broadcast(df) if df.count() <= most_rows else df
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recspark.llm.common import free_name
+
 ROUNDS = 8
-EMAIL = r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+#: Mail allows 64 characters before the @.
+EMAIL = r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._+-]{0,63}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)"
 PHONE = r"(?<!\d)(?:\(\d{3}\) ?|\d{3}[-. ])\d{3}[-. ]\d{4}(?!\d)"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
@@ -31,14 +34,15 @@ def permuted(digits: Column, bases: Column, key: str, kind: str) -> Column:
     def one_round(now: Column, number: Column) -> Column:
         left = number % 2 == 0
         other = F.when(left, F.slice(now, half + 1, F.size(now))).otherwise(F.slice(now, 1, half))
-        seed = F.concat_ws("|", F.lit(key), F.lit(kind), number, F.array_join(other.cast("array<string>"), ","))
+        seed = F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), number, F.array_join(other.cast("array<string>"), ",")), 256)
 
-        def moved(digit: Column, at: Column) -> Column:
+        def moved(digit: Column, at: Column, seed: Column) -> Column:
             amount = F.conv(F.substring(F.sha2(F.concat_ws("|", seed, at), 256), 1, 12), 16, 10).cast("long")
             base = F.get(bases, at)
             return F.when((at < half) == left, ((digit + amount % base) % base).cast("int")).otherwise(digit)
 
-        return F.transform(now, moved)
+        # the list of one seed has it computed once for all digits
+        return F.get(F.transform(F.array(seed), lambda one: F.transform(now, lambda d, at: moved(d, at, one))), F.lit(0))
 
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), digits, one_round)
 
@@ -124,18 +128,18 @@ def pseudonymized(docs: DataFrame, key: str, text_col: str = "text") -> DataFram
 
     Mail and IP addresses, phone and card numbers and dates get pseudonyms as above; card numbers must have a
     valid check digit, dates must exist. Whoever knows ``key`` can undo them. A null text stays null with no
-    finds, repeated rows are treated alike, and all other columns stay.
+    finds, repeated rows are treated alike, and all other columns stay but for an earlier ``n_private``.
     """
     text = F.col(f"`{text_col}`")
     found = F.when(text.rlike(PRIVATE), F.regexp_extract_all(text, F.lit(PRIVATE), F.lit(0)))
     # one pass finds the values; only texts that hold any are taken apart
-    marked = docs.withColumn("_found", found)
-    pairs = F.transform("_found", lambda value: F.struct(value.alias("old"), pseudonym(value, key).alias("new")))
-    marked = marked.withColumn("_found", F.when(F.col("_found").isNotNull(), pairs))
+    name = free_name(docs, "found")
+    pairs = F.transform(name, lambda value: F.struct(value.alias("old"), pseudonym(value, key).alias("new")))
+    marked = docs.withColumn(name, found).withColumn(name, F.when(F.col(name).isNotNull(), pairs))
     gaps = F.split(text, PRIVATE, -1)
     joined = F.array_join(F.transform(gaps, lambda gap, at: F.concat(
-        gap, F.coalesce(F.get("_found", at)["new"], F.lit("")))), "")
-    changed = F.coalesce(F.size(F.filter("_found", lambda f: f["old"] != f["new"])), F.lit(0)).cast("long")
+        gap, F.coalesce(F.get(name, at)["new"], F.lit("")))), "")
+    changed = F.coalesce(F.size(F.filter(name, lambda f: f["old"] != f["new"])), F.lit(0)).cast("long")
     return marked.select(*[
-        F.when(F.col("_found").isNotNull(), joined).otherwise(text).alias(c) if c == text_col else F.col(f"`{c}`")
-        for c in docs.columns], changed.alias("n_private"))
+        F.when(F.col(name).isNotNull(), joined).otherwise(text).alias(c) if c == text_col else F.col(f"`{c}`")
+        for c in docs.columns if c != "n_private"], changed.alias("n_private"))

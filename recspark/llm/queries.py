@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +48,17 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return spaced_seeds.overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+@lru_cache
+def random_key(application: str) -> str:
+    return secrets.token_hex(32)
+
+
 def pseudonym_key(spark: SparkSession) -> str:
-    """The key of the pseudonyms: ``spark.recspark.pseudonym.key``, which every real corpus should set."""
-    return spark.conf.get("spark.recspark.pseudonym.key", "recspark")
+    """The key of the pseudonyms: ``spark.recspark.pseudonym.key``, or a random one for each application.
+
+    Set it to link values across runs. Query plans and event logs show the key, so keep them as safe as the key.
+    """
+    return spark.conf.get("spark.recspark.pseudonym.key", None) or random_key(spark.sparkContext.applicationId)
 
 
 def pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +85,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, with the checksum of the text that they decode to."""
-    model = vocabulary("piece_bpe_32k.model")
-    coded = viterbi.encode(read_table(spark, data_dir, "documents"), model)
-    decoded = viterbi.decode(coded.select(F.struct("doc_id", "ids").alias("row"), "ids"), model, "row")
-    return decoded.select("doc_id.doc_id", F.size("doc_id.ids").cast("long").alias("n_pieces"), "doc_id.ids",
-                          F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+    coded = viterbi.encode(read_table(spark, data_dir, "documents"), vocabulary("piece_bpe_32k.model"), checksum=True)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "text_crc32")
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

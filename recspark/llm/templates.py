@@ -12,10 +12,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recspark.llm.common import map_batches, saved, sized
+from recspark.llm.common import map_batches, saved
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*+>.*?(?:</\1\s*>|\Z)
-    |<(/?)([a-z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>|<[!?][^>]*+>""", re.I | re.S | re.X)
+    |<(/?)([a-z][\w:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>|<[!?][^>]*+>""", re.I | re.S | re.X)
 NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section select summary
@@ -34,6 +34,7 @@ AROUND_NAMES = frozenset("""ad ads adsbygoogle advert adverts advertisement adve
     subscribe top-nav widget widget-area""".split())
 COMMENTS = frozenset("comment comments comment-list comments-area comments-section replies".split())
 MAIN = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ROOTS = MAIN | {"html", "body"}
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)"
 LEAST_PAGES = 2
@@ -100,17 +101,47 @@ def in_article(path: tuple[str, ...]) -> bool:
     """Whether a block stands in an element marked as main text, with nothing of the surroundings in between.
 
     The names of the main element and its article don't count, nor do ids inside it, which are the targets of links to its
-    sections. Articles in a list of comments are comments.
+    sections. A heading in a header of the article is its title. Articles in a list of comments are comments.
     """
     tags = [label.split(" ")[0] for label in path]
     first = next((i for i, tag in enumerate(tags) if tag in MAIN), None)
     if first is None:
         return False
     article = tags.index("article") if "article" in tags else first
-    return not any(around(label, ids=False) for i, label in enumerate(path) if i > first and i != article) and not any(
+    title = tags[-1] in HEADINGS
+    return not any(around(label, ids=False) and not (title and label == "header" and "article" in tags[:i])
+                   for i, label in enumerate(path) if i > first and i != article) and not any(
         named(label, COMMENTS) for label in path[:first] if label.split(" ")[0] not in ROOTS)
 
 
+def section_ends(paths: list[tuple[str, ...]]) -> list[int]:
+    """For each block, the place of the last block behind it in the element that holds it."""
+    ends = [0] * len(paths)
+    open_: list[int] = []
+    for at, path in enumerate([*paths, None]):
+        while open_ and (path is None or path[:len(paths[open_[-1]]) - 1] != paths[open_[-1]][:-1]):
+            ends[open_.pop()] = at - 1
+        open_.append(at)
+    return ends
+
+
+def in_slots(blocks: list[dict], template: set[int], article: bool) -> list[str]:
+    """The texts of a page that the template doesn't explain.
+
+    Articles share headings as well as closing lines. In an article, text of the template therefore stays if a slot
+    follows it in the same element.
+    """
+    kept, slot = [], len(blocks)
+    for at in range(len(blocks) - 1, -1, -1):
+        block = blocks[at]
+        if block["token"] not in template:
+            slot = at
+        elif not article or slot > block["until"]:
+            continue
+        kept.append(block["text"])
+    return kept[::-1]
+
+
 def token(*parts: str) -> int:
     return xxhash.xxh64_intdigest("\0".join(parts)) - (1 << 63)
 
@@ -124,7 +155,8 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     with the text that always fills them. Everything else stands in slots. Pages of a host with the same main text
     count as one page, so that copies of a page never make its text a template.
 
-    Main text is the text in slots, in pages with an article element only what that element holds. Menus,
+    Main text is the text in slots, in pages with an article element only what that element holds, and there also
+    text of the template that slots follow, such as common headings. Menus,
     headers, footers, sidebars, forms, notices, adverts and comments are left out by the tags and names of their
     elements, and scripts, styles and markup always. Blocks are joined by a newline. A null or empty page has an
     empty text, pages without a host share one template, repeated rows stay, and other columns are left out.
@@ -133,11 +165,11 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     rows = pages.select(F.col(f"`{id_col}`").alias("page_id"), F.col(f"`{url_col}`").alias("url"), host.alias("host"),
                         F.coalesce(F.col(f"`{html_col}`"), F.lit("")).alias("html"))
     id_type = rows.schema["page_id"].dataType.simpleString()
-    block_type = pa.list_(pa.struct([("token", pa.int64()), ("text", pa.string())]))
+    block_type = pa.list_(pa.struct([("token", pa.int64()), ("until", pa.int32()), ("text", pa.string())]))
     count_type = pa.list_(pa.struct([("token", pa.int64()), ("n", pa.int32())]))
 
     def parse(batch: pa.RecordBatch) -> pa.RecordBatch:
-        contents, blocks, tokens = [], [], []
+        contents, articles, blocks, tokens = [], [], [], []
         for page in batch.column(3).to_pylist():
             found = blocks_of(page)
             article = any(in_article(path) for path, _ in found)
@@ -145,15 +177,17 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
             main = [(path, text) for path, text in found
                     if (in_article(path) if article else not surroundings(path))]
             contents.append(token(*(text for _, text in main)))
-            blocks.append([{"token": token(*path, "", text), "text": text} for path, text in main])
+            articles.append(article)
+            blocks.append([{"token": token(*path, "", text), "until": until, "text": text}
+                           for (path, text), until in zip(main, section_ends([path for path, _ in main]))])
             tokens.append([{"token": t, "n": n} for t, n in counts.items()])
         return pa.record_batch([batch.column(0), batch.column(1), batch.column(2), pa.array(contents, pa.int64()),
-                                pa.array(blocks, block_type), pa.array(tokens, count_type)],
-                               names=["page_id", "url", "host", "content", "blocks", "tokens"])
+                                pa.array(articles, pa.bool_()), pa.array(blocks, block_type), pa.array(tokens, count_type)],
+                               names=["page_id", "url", "host", "content", "article", "blocks", "tokens"])
 
-    parsed = saved(map_batches(rows, parse, f"page_id {id_type}, url string, host string, content long, "
-                               "blocks array<struct<token:long,text:string>>, tokens array<struct<token:long,n:int>>"),
-                   "pages")
+    parsed = saved(map_batches(rows, parse, f"page_id {id_type}, url string, host string, content long, article "
+                               "boolean, blocks array<struct<token:long,until:int,text:string>>, "
+                               "tokens array<struct<token:long,n:int>>"), "pages")
     distinct = parsed.groupBy("host", "content").agg(F.min("tokens").alias("tokens"))
     sizes = parsed.groupBy("host").agg(F.count_distinct("content").alias("host_pages"))
     # the sum of hashes of (page, count) stands for a token's occurrence vector over the pages of its host
@@ -163,6 +197,12 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
         "2 * pages >= host_pages").groupBy("host", "pages", "vector").agg(F.collect_list("token").alias("members"))
     template = saved(classes.where(F.size("members") > 1).groupBy("host").agg(
         F.flatten(F.collect_list("members")).alias("template")), "templates")
-    slots = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("template", b["token"]), F.lit(False)))
-    return parsed.join(sized(template), "host", "left").select(
-        "page_id", "url", F.array_join(F.transform(slots, lambda b: b["text"]), "\n").alias("text"))
+
+    def fill(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = ["\n".join(in_slots(blocks, set(template or ()), article)) for article, blocks, template in zip(
+            *(batch.column(name).to_pylist() for name in ("article", "blocks", "template")))]
+        return pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
+                               names=["page_id", "url", "text"])
+
+    placed = parsed.join(template, "host", "left").select("page_id", "url", "article", "blocks", "template")
+    return map_batches(placed, fill, f"page_id {id_type}, url string, text string")

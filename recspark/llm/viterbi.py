@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from functools import lru_cache
 
 import numpy as np
@@ -13,7 +14,8 @@ from recspark.llm.common import Memo, map_batches, texts_of
 from recspark.llm.pieces import Pieces, load_pieces, model_bytes
 
 SPACED_WORD = re.compile(" +[^ ]*")
-MEMO_WORDS = 800_000
+#: Words whose ids a worker keeps, about 25 MB.
+MEMO_WORDS = 150_000
 COMMIT_EVERY = 64
 
 
@@ -99,8 +101,8 @@ class Encoder:
                             for w in SPACED_WORD.findall(" " + text))
         return b"".join(map(self.words.__getitem__, text.split(" ")))
 
-    def decode(self, ids) -> str:
-        return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.surface.__getitem__, ids.tolist()))[1:]
 
 
 @lru_cache(maxsize=1)
@@ -108,10 +110,12 @@ def encoder(model: bytes) -> Encoder:
     return Encoder(model)
 
 
-def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text",
+           checksum: bool = False) -> DataFrame:
     """Return ``(doc_id, ids)`` with the piece ids of every whole text as ``array<int>``.
 
-    A null or empty text has an empty array. Repeated rows stay, an empty table gives an empty result, and other
+    With ``checksum``, the ids are decoded again and ``text_crc32`` is the checksum of the text that they give. A
+    null or empty text has an empty array. Repeated rows stay, an empty table gives an empty result, and other
     columns are left out. Words repeat, so each worker keeps the ids of recent words; a word never shares a piece
     with the next one, which is where the search would commit its ids anyway.
     """
@@ -122,10 +126,14 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
         coded = [coder.encode(text) for text in batch.column(1).to_pylist()]
         ends = np.cumsum([0, *map(len, coded)]) // 4
         ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), "<i4")))
-        return pa.record_batch([batch.column(0), ids], names=["doc_id", "ids"])
+        columns = {"doc_id": batch.column(0), "ids": ids}
+        if checksum:
+            columns["text_crc32"] = pa.array([zlib.crc32(coder.decode(np.frombuffer(c, "<i4"))) for c in coded], pa.int64())
+        return pa.record_batch(columns)
 
     rows = texts_of(docs, id_col, text_col)
-    return map_batches(rows, run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    return map_batches(rows, run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>"
+                       + ", text_crc32 long" * checksum)
 
 
 def decode(coded: DataFrame, model_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -134,8 +142,8 @@ def decode(coded: DataFrame, model_file: str, id_col: str = "doc_id", ids_col: s
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         coder = encoder(model)
-        texts = [coder.decode(ids.values.to_numpy(zero_copy_only=False).tolist()) if ids.is_valid else ""
-                 for ids in batch.column(1)]
+        texts = [coder.decode(ids.values.to_numpy(zero_copy_only=False)).decode("utf-8", "replace") if ids.is_valid
+                 else "" for ids in batch.column(1)]
         return pa.record_batch([batch.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
 
     rows = coded.select(coded[id_col].alias("doc_id"), coded[ids_col].alias("ids"))
