@@ -15,6 +15,8 @@ from recspark.llm.common import Memo, map_batches, saved, texts_of
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MEMO_WORDS = 500_000
+#: A phrase is hot if more than one in so many indexed phrases equals it. So there are never more hot ones than this.
+HOT_SHARE = 10_000
 
 
 @lru_cache(maxsize=1)
@@ -69,11 +71,14 @@ def repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
     occurs in several documents can repeat, so the others, most of the corpus, are never indexed. Every phrase
     inside a factor is looked up, which also settles where the factor begins and ends.
 
-    Words end at ASCII white space. Null texts have none. Rows with the same id don't repeat each other; an empty
-    table gives an empty result.
+    Words end at ASCII white space. Null texts have none. Rows with the same id don't repeat each other, and each is
+    judged by its own text. Rows without an id keep all their words and remove none elsewhere. An empty table gives
+    an empty result.
     """
-    rows = texts_of(docs, id_col, text_col)
+    rows = texts_of(docs, id_col, text_col).select("doc_id", "text", F.xxhash64("text").alias("mark"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
+    #: what tells rows apart; copies of a row share their result
+    row_key = ["doc_id", "mark"]
 
     def survey(batch: pa.RecordBatch) -> pa.RecordBatch:
         sizes, digests, anchors = [], [], []
@@ -85,38 +90,43 @@ def repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
             anchors.append(np.unique(least).view(np.int64))
         ends = np.cumsum([0, *map(len, anchors)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(anchors)))
-        return pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests), lists],
-                               names=["doc_id", "n_words", "sha256", "anchors"]) if sizes else None
+        return pa.record_batch([batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(digests), lists],
+                               names=[*row_key, "n_words", "sha256", "anchors"]) if sizes else None
 
-    whole = saved(map_batches(rows, survey, f"doc_id {id_type}, n_words long, sha256 string, anchors array<long>"),
-                  "passage-anchors")
-    anchors = whole.select("doc_id", F.explode("anchors").alias("anchor"))
+    whole = saved(map_batches(rows, survey, f"doc_id {id_type}, mark long, n_words long, sha256 string, "
+                                            "anchors array<long>"), "passage-anchors")
+    anchors = whole.select(*row_key, F.explode("anchors").alias("anchor"))
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
         "first < last").select("anchor")
-    suspects = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
-    suspects = saved(rows.join(suspects, "doc_id"), "passage-suspects")
+    suspects = anchors.join(shared, "anchor").groupBy(*row_key).agg(F.collect_set("anchor").alias("shared"))
+    suspects = saved(rows.join(suspects, row_key), "passage-suspects")
 
     def index(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, places, found = [], [], []
-        for row, (text, shared) in enumerate(zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2))):
+        for row, (text, shared) in enumerate(zip(batch.column(2).cast(pa.binary()).to_pylist(), batch.column(3))):
             phrases, least = phrases_and_anchors(text.split(), window)
             at = np.flatnonzero(np.isin(least.view(np.int64), shared.values.to_numpy()))
             ids.append(np.full(len(at), row))
             places.append(at)
             found.append(phrases[at].view(np.int64))
-        return pa.record_batch([batch.column(0).take(pa.array(np.concatenate(ids))),
+        row = pa.array(np.concatenate(ids)) if ids else None
+        return pa.record_batch([batch.column(0).take(row), batch.column(1).take(row),
                                 pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.concatenate(found))],
-                               names=["doc_id", "at", "phrase"]) if ids else None
-
-    phrases = saved(map_batches(suspects, index, f"doc_id {id_type}, at int, phrase long"), "phrases")
-    reference = phrases.groupBy("phrase").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
-        "first < last").select("phrase", "first")
-    repeats = phrases.join(reference, "phrase").where("first < doc_id").groupBy("doc_id").agg(
-        F.collect_set("at").alias("at"))
+                               names=[*row_key, "at", "phrase"]) if ids else None
+
+    phrases = saved(map_batches(suspects, index, f"doc_id {id_type}, mark long, at int, phrase long"), "phrases")
+    reference = saved(phrases.groupBy("phrase").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n")).where(
+        "first < last").select("phrase", "first", (F.col("n") * HOT_SHARE > phrases.count()).alias("hot")), "reference")
+    # hot phrases are few, so their references go to the phrases and not the other way round
+    hot = F.broadcast(reference.where("hot"))
+    found = phrases.join(hot, "phrase").unionByName(
+        phrases.join(hot, "phrase", "left_anti").join(reference.where("not hot"), "phrase"))
+    repeats = found.where("first < doc_id").groupBy(*row_key).agg(F.collect_set("at").alias("at"))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         removed, digests, spans = [], [], []
-        for text, at in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2)):
+        for text, at in zip(batch.column(2).cast(pa.binary()).to_pylist(), batch.column(3)):
             words = text.split()
             starts = np.sort(at.values.to_numpy())
             breaks = np.flatnonzero(np.diff(starts) > window) + 1
@@ -129,12 +139,13 @@ def repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
             removed.append(len(words) - len(kept))
             digests.append(digest(kept))
             spans.append([{"start": a, "end": b} for a, b in factors])
-        return pa.record_batch([batch.column(0), pa.array(removed, pa.int64()), pa.array(digests), pa.array(
+        return pa.record_batch([batch.column(0), batch.column(1), pa.array(removed, pa.int64()), pa.array(digests), pa.array(
             spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
-            names=["doc_id", "n_removed", "cut_sha256", "spans"]) if removed else None
+            names=[*row_key, "n_removed", "cut_sha256", "spans"]) if removed else None
 
-    changed = map_batches(suspects.select("doc_id", "text").join(repeats, "doc_id"), cut,
-                          f"doc_id {id_type}, n_removed long, cut_sha256 string, spans array<struct<start:int,end:int>>")
-    return whole.select("doc_id", "n_words", "sha256").join(changed, "doc_id", "left").select(
+    changed = map_batches(suspects.select(*row_key, "text").join(repeats, row_key), cut,
+                          f"doc_id {id_type}, mark long, n_removed long, cut_sha256 string, "
+                          "spans array<struct<start:int,end:int>>").dropDuplicates(row_key)
+    return whole.select(*row_key, "n_words", "sha256").join(changed, row_key, "left").select(
         "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce("cut_sha256", "sha256").alias("kept_sha256"), "spans")
