@@ -221,16 +221,21 @@ def _infonce(temperature: float):
     return run
 
 
-def contrastive_loss(pairs: DataFrame, batch_size: int = 1024, temperature: float = 0.07) -> DataFrame:
+def contrastive_loss(pairs: DataFrame, users: DataFrame, items: DataFrame, batch_size: int = 1024,
+                     temperature: float = 0.07) -> DataFrame:
     """Symmetric in-batch InfoNCE over consecutive batches of (user, item) pairs.
 
-    ``pairs`` has user_id, item_id, uvec and ivec. Pairs are ordered by
-    user then item and cut into batches of ``batch_size``; each batch is one
-    bounded group scored with a NumPy matrix product. Batches with fewer than
-    two pairs are skipped and the rest weigh equally.
+    ``users`` has user_id and vec, ``items`` item_id and vec; pairs without both vectors don't count. Pairs are
+    ordered by user then item and cut into batches of ``batch_size`` by their ids alone, so no vector is sorted.
+    Each batch is one bounded group scored with a NumPy matrix product. Batches with fewer than two pairs are
+    skipped and the rest weigh equally.
     """
+    pairs = pairs.select("user_id", "item_id").join(users.select("user_id"), "user_id", "left_semi").join(
+        items.select("item_id"), "item_id", "left_semi")
     pos = with_group_positions(pairs, [], ["user_id", "item_id"], pos_col="_pos")
-    batched = pos.withColumn("batch", F.floor(F.col("_pos") / batch_size).cast("long"))
+    batched = pos.select("user_id", "item_id", F.floor(F.col("_pos") / batch_size).cast("long").alias("batch")).join(
+        users.select("user_id", F.col("vec").alias("uvec")), "user_id").join(
+        items.select("item_id", F.col("vec").alias("ivec")), "item_id")
     per_batch = batched.groupBy("batch").applyInPandas(_infonce(temperature), "batch long, m long, loss double")
     total = pairs.agg(F.count(F.lit(1)).alias("pairs"))
     agg = per_batch.agg(F.count(F.lit(1)).alias("batches"), F.avg("loss").alias("loss"))

@@ -117,27 +117,49 @@ def with_group_positions(df: DataFrame, group_cols: Sequence[str], order: Sequen
 
 
 def group_quantiles(df: DataFrame, group_col: str, value_col: str, fractions: Sequence[float],
-                    hot_rows: int = 200_000) -> DataFrame:
+                    accuracy: int = 20_000) -> DataFrame:
     """Exact quantiles of each group as the array ``quantiles``, interpolated between the closest ranks.
 
-    Equal values are counted first, and the distinct ones are numbered over many tasks, so no task holds all
-    values of a group. Nulls are ignored; a group without values has no row.
+    A first pass finds approximate quantiles a little below and above each one asked for. They enclose the exact
+    values, so a second pass counts the values between them one by one and all others in bulk. What is left to
+    number is about one value in ``accuracy / 10`` for each quantile. Nulls are ignored; a group without values has
+    no row.
     """
-    counted = df.where(F.col(value_col).isNotNull()).groupBy(group_col, value_col).agg(
-        F.count(F.lit(1)).alias("_rows"))
-    placed = with_group_positions(counted, [group_col], [value_col], "_first", "_all", "_rows", hot_rows)
-
-    def at(rank: Column) -> Column:
-        return F.max(F.when((rank >= F.col("_first")) & (rank < F.col("_first") + F.col("_rows")), F.col(value_col)))
-
-    ranks = [F.lit(f) * (F.col("_all") - 1) for f in fractions]
-    ends = placed.groupBy(group_col, "_all").agg(*[
-        at(end(rank)).alias(f"{name}{i}") for i, rank in enumerate(ranks)
-        for name, end in (("_low", F.floor), ("_high", F.ceil))])
-    return ends.select(group_col, F.array(*[
-        F.when(F.floor(rank) == F.ceil(rank), F.col(f"_low{i}")).otherwise(
-            (F.ceil(rank) - rank) * F.col(f"_low{i}") + (rank - F.floor(rank)) * F.col(f"_high{i}"))
-        for i, rank in enumerate(ranks)]).alias("quantiles"))
+    value = F.col(value_col)
+    given = df.where(value.isNotNull()).select(group_col, value_col)
+    slack = 4 / accuracy
+    ends = [min(1.0, max(0.0, f + side)) for f in fractions for side in (-slack, slack)]
+    near = given.groupBy(group_col).agg(F.count(F.lit(1)).alias("_all"), F.percentile_approx(
+        value, ends, accuracy).alias("_ends"))
+    spans = near.select(group_col, "_all", F.transform(
+        F.sequence(F.lit(1), F.lit(len(ends)), F.lit(2)),
+        lambda i: F.struct(F.element_at("_ends", i).alias("low"), F.element_at("_ends", i + 1).alias("high"))).alias("_spans"))
+    # in a small group, the ends may lie less than a rank away, and all of its values can be numbered
+    enclosed = (F.col("_all") <= accuracy) | F.exists("_spans", lambda s: value.between(s["low"], s["high"]))
+    below = F.array_max(F.transform("_spans", lambda s: F.when(s["high"] < value, s["high"])))
+    counted = given.join(F.broadcast(spans), group_col).withColumn("_bulk", ~enclosed).select(
+        group_col, "_all", "_bulk", F.when(F.col("_bulk"), below).otherwise(value).alias("_value")).groupBy(
+        group_col, "_all", "_bulk", "_value").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(group_col).orderBy(F.col("_value").asc_nulls_first(), "_bulk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    placed = counted.withColumn("_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+
+    asked = F.array(*[F.lit(float(f)) for f in fractions])
+    rank = lambda f: f * (F.col("_all") - 1)
+    ranks = F.array_distinct(F.concat(F.transform(asked, lambda f: F.floor(rank(f))), F.transform(
+        asked, lambda f: F.ceil(rank(f)))))
+    hits = placed.where(~F.col("_bulk")).select(group_col, "_all", "_value", F.explode(F.filter(
+        ranks, lambda r: (r >= F.col("_first")) & (r < F.col("_first") + F.col("_rows")))).alias("_rank"))
+    values = hits.groupBy(group_col, "_all").agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_value"))).alias("_at"))
+
+    def between_ranks(f: Column) -> Column:
+        low, high = F.col("_at")[F.floor(rank(f))], F.col("_at")[F.ceil(rank(f))]
+        return F.when(F.floor(rank(f)) == F.ceil(rank(f)), low).otherwise(
+            (F.ceil(rank(f)) - rank(f)) * low + (rank(f) - F.floor(rank(f))) * high)
+
+    found = values.withColumn("quantiles", F.transform(asked, between_ranks))
+    return found.select(group_col, F.when(F.exists("quantiles", lambda q: q.isNull()), F.raise_error(F.lit(
+        "approximate quantiles did not enclose the exact ones; raise the accuracy"))).otherwise(F.col("quantiles")).alias("quantiles"))
 
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence, k: int,

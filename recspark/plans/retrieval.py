@@ -87,9 +87,7 @@ def contrastive_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symmetric in-batch contrastive loss of the given vectors over positive train pairs."""
     split = _holdout(spark, data_dir)
     pairs = split.where((F.col("split") == "train") & (F.col("label") == 1)).select("user_id", "item_id").distinct()
-    uv = read_table(spark, data_dir, "user_vecs").select("user_id", F.col("vec").alias("uvec"))
-    iv = read_table(spark, data_dir, "item_vecs").select("item_id", F.col("vec").alias("ivec"))
-    return M.contrastive_loss(pairs.join(uv, "user_id").join(iv, "item_id"))
+    return M.contrastive_loss(pairs, read_table(spark, data_dir, "user_vecs"), read_table(spark, data_dir, "item_vecs"))
 
 
 # --------------------------------------------------------------------------- model inputs

@@ -33,10 +33,12 @@ def test_positions_equal_a_plain_window(spark, groups, order):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_quantiles_equal_the_exact_percentile(spark):
-    df = rows(spark).where("not isnan(x)").withColumn("g", F.col("g").cast("string"))
+@pytest.mark.parametrize("accuracy", [100, 20_000])
+@pytest.mark.parametrize("value", ["x", "x * x + id", "cast(1 as double)"])
+def test_quantiles_equal_the_exact_percentile(spark, accuracy, value):
+    df = rows(spark).where("not isnan(x) or x is null").withColumn("g", F.col("g").cast("string")).withColumn("x", F.expr(value))
     fractions = [0.0, 0.1, 0.25, 0.5, 0.77, 1.0]
-    got = {r.g: r.quantiles for r in group_quantiles(df, "g", "x", fractions, hot_rows=20).collect()}
+    got = {r.g: r.quantiles for r in group_quantiles(df, "g", "x", fractions, accuracy).collect()}
     want = {r.g: r.q for r in df.groupBy("g").agg(F.percentile("x", fractions).alias("q")).collect()}
     assert got.keys() == want.keys()
     assert all(got[g] == pytest.approx(want[g], rel=1e-12) for g in want)

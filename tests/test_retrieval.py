@@ -72,9 +72,10 @@ def test_mmr_matches_brute_force(spark):
 def test_contrastive_loss_example(spark):
     from recspark.operators.metrics import contrastive_loss
     # made-up pairs: both matrices are the 2 x 2 identity, temperature 1
-    pairs = spark.createDataFrame([(1, 1, [1.0, 0.0], [1.0, 0.0]), (2, 2, [0.0, 1.0], [0.0, 1.0])],
-                                  "user_id long, item_id long, uvec array<double>, ivec array<double>")
-    row = contrastive_loss(pairs, temperature=1.0).collect()[0]
+    vecs = [(1, [1.0, 0.0]), (2, [0.0, 1.0])]
+    users, items = (spark.createDataFrame(vecs, f"{key} long, vec array<double>") for key in ("user_id", "item_id"))
+    pairs = spark.createDataFrame([(1, 1), (2, 2), (2, 3), (4, 1)], "user_id long, item_id long")
+    row = contrastive_loss(pairs, users, items, temperature=1.0).collect()[0]
     assert row.pairs == 2 and row.batches == 1 and abs(row.loss - 0.313262) < 1e-6
 
 
