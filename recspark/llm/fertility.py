@@ -12,7 +12,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recspark.llm.common import Memo, map_batches, saved
+from recspark.llm.common import Memo, free_name, map_batches, saved
 from recspark.llm.pieces import model_bytes
 
 SYMBOLS = "#*$%&|<>"
@@ -120,9 +120,10 @@ def judged(docs: DataFrame, model_file: str, carry: list[str], text_col: str = "
     documents. A null language is a language of its own. Repeated rows are judged alike, and an empty table gives
     an empty result.
     """
-    docs = docs.withColumn("_lang", F.coalesce(F.col(f"`{lang_col}`"), F.lit("")))
-    found = saved(measures(docs, model_file, [*carry, "_lang"], text_col), "fertility").withColumn(
-        "lang", F.col("row._lang")).withColumn(
+    lang = free_name(docs, "judged_lang")
+    docs = docs.withColumn(lang, F.coalesce(F.col(f"`{lang_col}`"), F.lit("")))
+    found = saved(measures(docs, model_file, [*carry, lang], text_col), "fertility").withColumn(
+        "lang", F.col(f"row.{lang}")).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
 

@@ -123,12 +123,12 @@ def pseudonym(text: Column, key: str) -> Column:
             .when(whole(ADDRESS), address(text, key)).when(whole(PHONE), phone(text, key)).otherwise(card(text, key)))
 
 
-def pseudonymized(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with personal data replaced in every whole text, and their number in a new column ``n_private``.
+def pseudonymized(docs: DataFrame, key: str, text_col: str = "text", count_col: str = "n_private") -> DataFrame:
+    """``docs`` with personal data replaced in every whole text, and their number in the column ``count_col``.
 
     Mail and IP addresses, phone and card numbers and dates get pseudonyms as above; card numbers must have a
     valid check digit, dates must exist. Whoever knows ``key`` can undo them. A null text stays null with no
-    finds, repeated rows are treated alike, and all other columns stay but for an earlier ``n_private``.
+    finds, repeated rows are treated alike, and all other columns stay but for an earlier ``count_col``.
     """
     text = F.col(f"`{text_col}`")
     found = F.when(text.rlike(PRIVATE), F.regexp_extract_all(text, F.lit(PRIVATE), F.lit(0)))
@@ -142,4 +142,4 @@ def pseudonymized(docs: DataFrame, key: str, text_col: str = "text") -> DataFram
     changed = F.coalesce(F.size(F.filter(name, lambda f: f["old"] != f["new"])), F.lit(0)).cast("long")
     return marked.select(*[
         F.when(F.col(name).isNotNull(), joined).otherwise(text).alias(c) if c == text_col else F.col(f"`{c}`")
-        for c in docs.columns if c != "n_private"], changed.alias("n_private"))
+        for c in docs.columns if c != count_col], changed.alias(count_col))
