@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recspark.llm import fertility, pseudonyms, simhash, spaced_seeds, viterbi
-from recspark.llm.common import saved
+from recspark.llm.common import free_name, saved
 from recspark.llm.queries import pseudonym_key, vocabulary
 from recspark.session import checkpoint_root, output_path
 from recspark.sources.tables import read_table
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """All rows with a number of their own in ``_row``, as ids may be null or repeat. Written, so that it stays."""
-    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+def keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """All rows with a number of their own, as ids may be null or repeat, and its column. Written, so that it stays."""
+    row = free_name(docs, "row_number")
+    return saved(docs.withColumn(row, F.monotonically_increasing_id()), "rows"), row
 
 
 def good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,21 +33,22 @@ def unique(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     Null ids come last, and of rows with the same id the first one stays.
     """
-    rows = keyed(docs)
-    places = rows.select(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_row").alias("place"), "text")
-    first = simhash.near_duplicates(places, "place").where("doc_id._row = component_id._row").select("doc_id._row")
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    rows, row = keyed(docs)
+    places = rows.select(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", row).alias("place"), "text")
+    first = simhash.near_duplicates(places, "place").where(f"doc_id.{row} = component_id.{row}").select(f"doc_id.{row}")
+    return rows.join(first, row, "left_semi").select(*docs.columns)
 
 
 def untested(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    return spaced_seeds.clean_documents(keyed(docs), read_table(spark, data_dir, "benchmark"), "_row").select(
-        *docs.columns)
+    rows, row = keyed(docs)
+    return spaced_seeds.clean_documents(rows, read_table(spark, data_dir, "benchmark"), row).select(*docs.columns)
 
 
 def private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with pseudonyms for personal data."""
-    changed = pseudonyms.pseudonymized(docs, pseudonym_key(spark)).drop("n_private")
+    count = free_name(docs, "n_private")
+    changed = pseudonyms.pseudonymized(docs, pseudonym_key(spark), count_col=count).drop(count)
     return changed.withColumn("n_chars", F.length("text").cast("long"))
 
 
