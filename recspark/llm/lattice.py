@@ -15,14 +15,17 @@ from recspark.llm.pieces import Pieces, load_pieces, model_bytes
 
 FOLDS = 10
 BLOCK_DOCUMENTS = 4096
+BLOCK_CHARS = 1 << 24
+#: Distinct words that one task builds from pieces.
+TASK_WORDS = 50_000
 SMOOTHING = 0.1
 #: Weight of the vocabulary's own scores, as a number of pieces seen, beside what the training texts show.
 PRIOR_PIECES = 50_000.0
 
 
 def held_out(doc_id) -> bool:
-    """Whether a document is kept for testing: one in ten, by a hash of its id."""
-    return zlib.crc32(str(doc_id).encode()) % FOLDS == 0
+    """Whether a document is kept for testing: one in ten, by a hash of its id, and all without an id."""
+    return doc_id is None or zlib.crc32(str(doc_id).encode()) % FOLDS == 0
 
 
 def word_list(text: bytes) -> list[bytes]:
@@ -80,22 +83,25 @@ def scored(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
     ``base_score`` is the smoothed word unigram score and ``score`` the subword lattice score, both as log10
     probabilities that include the end of the text. ``n_tokens`` counts the words and the end, ``n_known`` those
     that training texts hold, ``train_tokens`` all tokens of the training texts. A null text counts as empty and
-    is scored for its end alone; repeated rows count as often as they occur; an empty table gives an empty result.
+    is scored for its end alone; repeated rows count as often as they occur; documents without an id are scored but
+    not learned from; an empty table gives an empty result.
 
-    The text is cut into words, which no piece spans, so its marginal probability is the product over its words.
-    Words of the training texts are units of the lattice too: with c of N training tokens and T distinct words, a
-    word of piece probability p has (c + T p) / (N + T). Pieces thus spell out what was never seen, and their
-    scores follow the distinct training words.
+    The text is cut into words, which no piece spans, so its marginal probability is the product over its words, each
+    the sum over all ways to build it from pieces.
 
-    Documents are grouped into blocks of a few thousand by a hash of their id; each block meets every distinct
+    ``mixed_score`` also takes whole words of the training texts as units: with c of N training tokens and T distinct
+    words, a word of piece probability p has (c + T p) / (N + T). Pieces then spell out what was never seen.
+
+    Documents are dealt into blocks of bounded size by a hash of their id and text; each block meets every distinct
     word it holds once, with the word's count and marginal, so that neither vocabulary nor texts are ever in one
     place.
     """
     model = model_bytes(model_file)
     rows = texts_of(docs, id_col, text_col)
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    blocks = max(1, math.ceil(rows.count() / BLOCK_DOCUMENTS))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
+    size = rows.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("chars")).first()
+    blocks = max(1, math.ceil(max(size["rows"] / BLOCK_DOCUMENTS, size["chars"] / BLOCK_CHARS)))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
 
     def count_words(key, table):
         counts: dict[bytes, int] = {}
@@ -129,36 +135,41 @@ def scored(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
     scores, word_end = piece_scores(pieces_seen, known["distinct"], load_pieces(model))
     new = math.log(max(1, known["distinct"]))
     all_tokens = math.log(max(1, n_all + known["distinct"]))
-    end_score = (math.log(train + SMOOTHING) - all_tokens) / math.log(10)
+    end_mixed = (math.log(train + SMOOTHING) - all_tokens) / math.log(10)
+    end_share = (train + SMOOTHING) / (n_all + 2 * SMOOTHING)
+    end_score, no_end = math.log10(end_share), math.log1p(-end_share)
 
     def weigh(batch: pa.RecordBatch) -> pa.RecordBatch:
         vocabulary = load_pieces(model)
-        found = []
+        pure, mixed = [], []
         for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            spelled = new + word_end + marginal(" " + word, vocabulary, scores)
-            found.append(((add_logs(math.log(n), spelled) if n else spelled) - all_tokens) / math.log(10))
-        return pa.record_batch([batch.column(0), batch.column(1), pa.array(found, pa.float64())],
-                               names=["word", "n", "marginal"])
-
-    weighed = saved(map_batches(words, weigh, "word string, n long, marginal double"), "word-scores")
+            built = word_end + marginal(" " + word, vocabulary, scores)
+            pure.append((no_end + built) / math.log(10))
+            mixed.append(((add_logs(math.log(n), new + built) if n else new + built) - all_tokens) / math.log(10))
+        return pa.record_batch([batch.column(0), batch.column(1), pa.array(pure, pa.float64()),
+                                pa.array(mixed, pa.float64())], names=["word", "n", "marginal", "mixed"])
+
+    spread = words.repartition(max(1, math.ceil(words.count() / TASK_WORDS)))
+    weighed = saved(map_batches(spread, weigh, "word string, n long, marginal double, mixed double"), "word-scores")
     of_blocks = seen.select("block", "word").join(weighed, "word")
 
     def score(key, texts, table):
         place = {w: i for i, w in enumerate(table["word"].cast(pa.binary()).to_pylist())}
         counts = table["n"].to_numpy()
-        base, lattice = np.log10(counts + SMOOTHING) - smoothed, table["marginal"].to_numpy()
+        base, lattice, mixed = np.log10(counts + SMOOTHING) - smoothed, table["marginal"].to_numpy(), table["mixed"].to_numpy()
         out = []
         for doc_id, text in zip(texts["doc_id"].to_pylist(), texts["text"].cast(pa.binary()).to_pylist()):
             words = word_list(text)
             at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
             out.append((held_out(doc_id), len(words) + 1, int((counts[at] > 0).sum()) + (train > 0), n_all,
-                        float(base[at].sum()) + end_base, float(lattice[at].sum()) + end_score))
+                        float(base[at].sum()) + end_base, float(lattice[at].sum()) + end_score,
+                        float(mixed[at].sum()) + end_mixed))
         columns = zip(*out)
-        types = (pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
-        names = ("held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+        types = (pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())
+        names = ("held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "mixed_score")
         return pa.table({"doc_id": texts["doc_id"]} | {
             n: pa.array(c, t) for n, c, t in zip(names, columns, types)})
 
     return rows.groupBy("block").cogroup(of_blocks.groupBy("block")).applyInArrow(
         score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-               "base_score double, score double")
+               "base_score double, score double, mixed_score double")
