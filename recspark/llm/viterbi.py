@@ -14,8 +14,8 @@ from recspark.llm.common import Memo, map_batches, texts_of
 from recspark.llm.pieces import Pieces, load_pieces, model_bytes
 
 SPACED_WORD = re.compile(" +[^ ]*")
-#: Words whose ids a worker keeps, about 25 MB.
-MEMO_WORDS = 150_000
+#: Words whose ids a worker keeps, at most about 80 MB.
+MEMO_WORDS = 500_000
 COMMIT_EVERY = 64
 
 
