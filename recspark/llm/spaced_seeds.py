@@ -17,29 +17,33 @@ WINDOW = 20
 LEAST_WORDS = 10
 LEAST_SHARE = 0.8
 #: Scripts that put no blanks between words; each of their characters counts as a word.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Thai, Lao, Myanmar, Khmer, Japanese and Chinese as ranges, which match much faster than the names of scripts.
+UNSPACED = (r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF"
+            r"\uF900-\uFAFF\x{20000}-\x{3FFFF}]")
 
 
 def words(text: Column) -> Column:
     """Lower-cased runs of letters and digits; a null text has none."""
     text = F.lower(F.coalesce(text, F.lit("")))
-    text = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
-    return F.array_remove(F.split(text, r"[^\p{L}\p{M}\p{N}]+"), "")
+    spaced = F.when((F.octet_length(text) > F.length(text)) & text.rlike(UNSPACED), F.regexp_replace(
+        text, UNSPACED, " $0 ")).otherwise(text)
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), "")
 
 
 def seeded(rows: DataFrame, id_name: str, masks: Sequence[Sequence[int]] = MASKS) -> DataFrame:
     """One row ``(id, at, seed)`` for each mask and word position of the column ``words``."""
     span = max(map(max, masks)) + 1
-    hashed = rows.select(id_name, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")).where(
-        F.size("hashes") >= span)
-    places = F.sequence(F.lit(0), F.size("hashes") - span)
+
+    hashed = rows.select(id_name, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    # a filter on the size would have the words split twice
+    places = F.when(F.size("hashes") >= span, F.sequence(F.lit(0), F.size("hashes") - span)).otherwise(
+        F.array().cast("array<int>"))
 
     def of_mask(mask: Sequence[int]) -> Column:
-        return F.transform(places, lambda at: F.xxhash64(F.lit(str(mask)), *[F.get("hashes", at + o) for o in mask]))
+        return F.transform(places, lambda at: F.struct(at.alias("at"), F.xxhash64(
+            F.lit(str(mask)), *[F.get("hashes", at + o) for o in mask]).alias("seed")))
 
-    count = F.size("hashes") - span + 1
-    return hashed.select(id_name, count.alias("count"), F.posexplode(F.concat(*map(of_mask, masks)))).select(
-        id_name, (F.col("pos") % F.col("count")).alias("at"), F.col("col").alias("seed"))
+    return hashed.select(id_name, F.inline(F.concat(*map(of_mask, masks))))
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
