@@ -24,10 +24,9 @@ UNSPACED = (r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u31F0-\u31FF
 
 def words(text: Column) -> Column:
     """Lower-cased runs of letters and digits; a null text has none."""
-    text = F.lower(F.coalesce(text, F.lit("")))
     spaced = F.when((F.octet_length(text) > F.length(text)) & text.rlike(UNSPACED), F.regexp_replace(
-        text, UNSPACED, " $0 ")).otherwise(text)
-    return F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), "")
+        text, UNSPACED, " $0 ")).otherwise(F.coalesce(text, F.lit("")))
+    return F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), "")
 
 
 def seeded(rows: DataFrame, id_name: str, masks: Sequence[Sequence[int]] = MASKS) -> DataFrame:
@@ -39,11 +38,11 @@ def seeded(rows: DataFrame, id_name: str, masks: Sequence[Sequence[int]] = MASKS
     places = F.when(F.size("hashes") >= span, F.sequence(F.lit(0), F.size("hashes") - span)).otherwise(
         F.array().cast("array<int>"))
 
-    def of_mask(mask: Sequence[int]) -> Column:
+    def of_mask(number: int, mask: Sequence[int]) -> Column:
         return F.transform(places, lambda at: F.struct(at.alias("at"), F.xxhash64(
-            F.lit(str(mask)), *[F.get("hashes", at + o) for o in mask]).alias("seed")))
+            F.lit(number), *[F.get("hashes", at + o) for o in mask]).alias("seed")))
 
-    return hashed.select(id_name, F.inline(F.concat(*map(of_mask, masks))))
+    return hashed.select(id_name, F.inline(F.concat(*[of_mask(*numbered) for numbered in enumerate(masks)])))
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
