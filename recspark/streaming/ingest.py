@@ -1,6 +1,6 @@
 """Structured Streaming jobs over arriving logs.
 
-Both jobs read their log as a file stream with a declared schema, so a new
+All jobs read their log as a file stream with a declared schema, so a new
 file in the source folder is picked up by the next micro-batch and nothing
 is inferred. Rows may arrive however late, in any order of files.
 
@@ -18,12 +18,19 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recspark.operators.cleaning import epoch_to_timestamp
+from recspark.operators.cleaning import add_label, dedup_best, epoch_to_timestamp, fill_clip, normalize_keys
+from recspark.operators.features import behavior_sequences, user_watch_stats
 from recspark.session import checkpoint_root, output_path
 from recspark.sources.schemas import IMPRESSIONS, WATCH_LOG
 
 RAW_WATCH_COLUMNS = ["row_no", "user_id", "item_id", "play_duration", "video_duration", "epoch_time", "watch_ratio",
                      "ingest_time", "event_time"]
+RATIO_CAP, POSITIVE_RATIO = 5.0, 0.5
+#: Parts that the plays of each batch are written in, by user.
+USER_PARTS = 64
+LIVE_PLAYS = "user_id long, item_id long, watch_ratio double, epoch_time double, row_no long, batch_id long, part int"
+LIVE_COLUMNS = ["user_id", "interaction_count", "avg_watch_ratio", "std_watch_ratio", "positive_rate", "max_watch_ratio",
+                "activity_tier", "all_seq", "pos_seq"]
 HOURLY_COLUMNS = ["model_version", "hour", "impressions", "clicks", "ctr", "mean_score", "scored"]
 
 
@@ -106,6 +113,53 @@ def start_watch_ingest(spark: SparkSession, source: str, table: str, checkpoint:
     return started(file_stream(spark, WATCH_LOG, source, files_per_batch), ingest, checkpoint, available_now)
 
 
+def best_plays(rows: DataFrame) -> DataFrame:
+    """The one play that counts per user and item: the largest ratio, ties to the earliest arrival."""
+    return dedup_best(rows, ["user_id", "item_id"], "watch_ratio", "row_no")
+
+
+def features_of(plays: DataFrame, max_len: int) -> DataFrame:
+    """Watch statistics and recent history of each user in ``plays``, one play per user and item."""
+    labelled = add_label(plays, "watch_ratio", POSITIVE_RATIO)
+    return user_watch_stats(labelled).join(behavior_sequences(labelled, "epoch_time", max_len), "user_id").select(
+        *LIVE_COLUMNS)
+
+
+def start_live_features(spark: SparkSession, source: str, table: str, checkpoint: str, max_len: int = 50,
+                        files_per_batch: int | None = None, available_now: bool = True):
+    """Start keeping every user's features and history up to date from the watch stream.
+
+    Each batch adds its best play per user and item to ``<table>/plays``, in parts by user. The features of the users
+    it touches are then computed again from all their plays and go to ``<table>/features``, where a user's latest
+    batch is the valid one. Only the parts of touched users are read. A copy that is replayed, or a play that is
+    worse than an earlier one, changes nothing.
+    """
+    plays, features = f"{table}/plays", f"{table}/features"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        rows = fill_clip(normalize_keys(batch), "watch_ratio", 0.0, 0.0, RATIO_CAP)
+        new = best_plays(rows.select("user_id", "item_id", "watch_ratio", "epoch_time", "row_no"))
+        parted = new.withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(USER_PARTS)).cast("int"))
+        # the rebalance hint writes few files per part, and splits a part that one heavy user fills
+        parted.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(batch_folder(plays, batch_id))
+        written = batch.sparkSession.read.schema(LIVE_PLAYS).parquet(plays).where(F.col("batch_id") <= batch_id)
+        users = written.where(F.col("batch_id") == batch_id).select("user_id", "part").distinct()
+        # at most USER_PARTS numbers
+        parts = [r.part for r in users.select("part").distinct().collect()]
+        touched = written.where(F.col("part").isin(parts)).join(users.select("user_id"), "user_id", "left_semi")
+        features_of(best_plays(touched.drop("batch_id", "part")), max_len).write.mode("overwrite").parquet(
+            batch_folder(features, batch_id))
+
+    return started(file_stream(spark, WATCH_LOG, source, files_per_batch), update, checkpoint, available_now)
+
+
+def read_live_features(spark: SparkSession, table: str) -> DataFrame:
+    """The features that :func:`start_live_features` keeps, one row per user."""
+    rows = spark.read.parquet(f"{table}/features")
+    latest = rows.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, ["user_id", "batch_id"]).select(*LIVE_COLUMNS)
+
+
 def hourly_serving(rows: DataFrame) -> DataFrame:
     """Impressions, clicks, click rate and mean score (null when nothing was scored) per model version and hour."""
     counted = rows.groupBy("model_version", F.date_trunc("hour", F.col("served_at")).alias("hour")).agg(

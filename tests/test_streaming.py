@@ -9,8 +9,10 @@ import os
 
 import pyarrow.parquet as pq
 
+from recspark.plans.streams import LIVE_USER_FEATURES_SQL
 from recspark.streaming import ingest as S
 from tests.conftest import data_dir
+from tests.oracle import assert_same
 
 
 def _fill(folder, table, turns):
@@ -61,3 +63,17 @@ def test_older_file_arriving_last_loses_nothing(spark, tmp_path):
     _fill(src, "early", [whole.slice(0, cut)])
     S.start_watch_ingest(spark, src, table, ckpt).awaitTermination()
     assert spark.read.parquet(table).count() == whole.to_pandas().row_no.nunique()
+
+
+def test_live_features_do_not_depend_on_batches(spark, tmp_path):
+    """Rows in three turns, the latest first and some replayed, give what the whole table gives at once."""
+    whole = pq.read_table(os.path.join(data_dir("sf0.001"), "watch_log.parquet"))
+    third = whole.num_rows // 3
+    turns = [[whole.slice(2 * third)], [whole.slice(0, third), whole.slice(2 * third, 50)], [whole.slice(third, third)]]
+    src, table, ckpt = str(tmp_path / "src"), str(tmp_path / "live"), str(tmp_path / "ckpt")
+    for i, parts in enumerate(turns):
+        _fill(src, f"turn{i}", parts)
+        S.start_live_features(spark, src, table, ckpt, files_per_batch=1).awaitTermination()
+    os.makedirs(tmp_path / "once")
+    pq.write_table(whole, tmp_path / "once" / "watch_log.parquet")
+    assert assert_same(S.read_live_features(spark, table), LIVE_USER_FEATURES_SQL, str(tmp_path / "once")) > 0
