@@ -32,17 +32,14 @@ def words(text: Column) -> Column:
 def seeded(rows: DataFrame, id_name: str, masks: Sequence[Sequence[int]] = MASKS) -> DataFrame:
     """One row ``(id, at, seed)`` for each mask and word position of the column ``words``."""
     span = max(map(max, masks)) + 1
-
     hashed = rows.select(id_name, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    # a filter on the size would have the words split twice
-    places = F.when(F.size("hashes") >= span, F.sequence(F.lit(0), F.size("hashes") - span)).otherwise(
-        F.array().cast("array<int>"))
-
-    def of_mask(number: int, mask: Sequence[int]) -> Column:
-        return F.transform(places, lambda at: F.struct(at.alias("at"), F.xxhash64(
-            F.lit(number), *[F.get("hashes", at + o) for o in mask]).alias("seed")))
-
-    return hashed.select(id_name, F.inline(F.concat(*[of_mask(*numbered) for numbered in enumerate(masks)])))
+    # Exploded first, seeds are computed in generated code. The outer form keeps Spark from adding a filter on the
+    # size below, for which it would split the words twice.
+    placed = hashed.select(id_name, "hashes", F.posexplode_outer("hashes").alias("at", "first")).where(
+        F.col("at") <= F.size("hashes") - span)
+    seeds = [F.xxhash64(F.lit(number), *[F.get("hashes", F.col("at") + o) for o in mask])
+             for number, mask in enumerate(masks)]
+    return placed.select(id_name, "at", F.explode(F.array(*seeds)).alias("seed"))
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
