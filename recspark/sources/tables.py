@@ -94,9 +94,10 @@ def input_state(df: DataFrame) -> tuple:
     for folder in {f.rsplit("/", 1)[0] for f in files}:
         fs, where = _hadoop_path(spark, unquote(folder))
         for status in fs.listStatus(where):
-            path, length, changed = re.search(
-                r"path=(.*?); .*?length=(\d+);.*?modification_time=(\d+)", f"{status.toString()};length=0;").groups()
-            known[_plain(path)] = int(length), int(changed)
+            # folders, such as other tables beside a table that is a single file, have no length
+            found = re.search(r"path=(.*?); .*?length=(\d+);.*?modification_time=(\d+)", status.toString())
+            if found:
+                known[_plain(found[1])] = int(found[2]), int(found[3])
     return tuple((_plain(f), known.get(_plain(f))) for f in files)
 
 

@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 
 from recspark.plans import ratings as R
-from recspark.sources.tables import read_stage, write_stage
+from recspark.sources.tables import input_state, read_stage, write_stage
 from tests.conftest import data_dir
 
 
@@ -34,3 +34,11 @@ def test_growing_log_is_read_again(spark, tmp_path):
     half = R.clean_ratings(spark, str(folder)).count()
     pq.write_table(log.slice(log.num_rows // 2), folder / "rating_log.parquet" / "b.parquet")
     assert half < R.clean_ratings(spark, str(folder)).count() == R.clean_ratings(spark, data_dir("sf0.01")).count()
+
+
+def test_single_file_table_beside_a_folder_table(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "folder.parquet"))
+    part = next((tmp_path / "folder.parquet").glob("*.parquet"))
+    (tmp_path / "single.parquet").write_bytes(part.read_bytes())
+    rows = spark.read.parquet(str(tmp_path / "single.parquet"))
+    assert [size for _, (size, _) in input_state(rows)] == [part.stat().st_size]
