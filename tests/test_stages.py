@@ -1,10 +1,13 @@
 """Stage tables: scans stay valid, and changed inputs give new results."""
 
 import os
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
+import pytest
 
 from recspark.plans import ratings as R
+from recspark.session import output_path
 from recspark.sources.tables import input_state, read_stage, write_stage
 from tests.conftest import data_dir
 
@@ -42,3 +45,15 @@ def test_single_file_table_beside_a_folder_table(spark, tmp_path):
     (tmp_path / "single.parquet").write_bytes(part.read_bytes())
     rows = spark.read.parquet(str(tmp_path / "single.parquet"))
     assert [size for _, (size, _) in input_state(rows)] == [part.stat().st_size]
+
+
+def test_a_cluster_writes_below_its_warehouse():
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/shared/spark-warehouse"},
+                              sparkContext=SimpleNamespace(master="spark://somewhere:7077"))
+    assert output_path(session, "watch/cleaned") == "file:/shared/spark-warehouse/recspark/watch/cleaned"
+
+
+def test_files_that_only_executors_see_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.classic.dataframe.DataFrame.inputFiles", lambda self: [])
+    with pytest.raises(OSError, match="not shared"):
+        write_stage(spark.range(3), spark, "unshared-test")
