@@ -65,32 +65,33 @@ def add_logs(a: float, b: float) -> float:
     return a + math.log1p(math.exp(b - a)) if a > b else b + math.log1p(math.exp(a - b))
 
 
-def piece_scores(counts: dict[int, float], words: int, pieces: Pieces) -> tuple[dict[str, float], float]:
-    """Log probability of each surface, of one byte of an unknown character (under ""), and of the end of a word.
+def piece_scores(counts: dict[int, float], ends: int, pieces: Pieces) -> tuple[dict[str, float], float]:
+    """Log probability of each surface, of one byte of an unknown character (under ""), and of an end.
 
-    ``counts`` are the pieces of ``words`` distinct training words. The vocabulary's own scores count as
-    ``PRIOR_PIECES`` further pieces.
+    ``counts`` are the pieces of training texts or words, and ``ends`` the number of these. The vocabulary's own
+    scores count as ``PRIOR_PIECES`` further pieces.
     """
-    total = math.log(sum(counts.values()) + words + PRIOR_PIECES + 2 * SMOOTHING)
+    total = math.log(sum(counts.values()) + ends + PRIOR_PIECES + 2 * SMOOTHING)
     scores = {surface: math.log(counts.get(pieces.ids[surface], 0) + PRIOR_PIECES * math.exp(score)) - total
               for surface, score in pieces.scores.items()}
-    return scores | {"": math.log(SMOOTHING) - total - math.log(256)}, math.log(words + SMOOTHING) - total
+    return scores | {"": math.log(SMOOTHING) - total - math.log(256)}, math.log(ends + SMOOTHING) - total
 
 
 def scored(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return word and subword scores of every whole text, learned from nine tenths of the documents.
 
-    ``base_score`` is the smoothed word unigram score and ``score`` the subword lattice score, both as log10
+    ``base_score`` is the smoothed word unigram score and ``score`` the lattice score, both as log10
     probabilities that include the end of the text. ``n_tokens`` counts the words and the end, ``n_known`` those
     that training texts hold, ``train_tokens`` all tokens of the training texts. A null text counts as empty and
     is scored for its end alone; repeated rows count as often as they occur; documents without an id are scored but
     not learned from; an empty table gives an empty result.
 
-    The text is cut into words, which no piece spans, so its marginal probability is the product over its words, each
-    the sum over all ways to build it from pieces.
+    The text is cut into words, which no unit spans, so its marginal probability is the product over its words, each
+    the sum over all ways to build it. The units are pieces and the whole words of the training texts: with c of N
+    training tokens and T distinct words, a word of piece probability p has (c + T p) / (N + T). Pieces then spell out
+    what was never seen, so they are counted in the distinct words.
 
-    ``mixed_score`` also takes whole words of the training texts as units: with c of N training tokens and T distinct
-    words, a word of piece probability p has (c + T p) / (N + T). Pieces then spell out what was never seen.
+    ``piece_score`` has pieces as its only units, counted in the running text.
 
     Documents are dealt into blocks of bounded size by a hash of their id and text; each block meets every distinct
     word it holds once, with the word's count and marginal, so that neither vocabulary nor texts are ever in one
@@ -118,13 +119,16 @@ def scored(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
 
     def split_words(batch: pa.RecordBatch) -> pa.RecordBatch:
         coded = load_pieces(model).processor.encode(batch.column(0).to_pylist())
-        counts = np.bincount(np.concatenate([np.array(ids, np.int64) for ids in coded])).astype(np.float64)
-        used = np.flatnonzero(counts)
-        return pa.record_batch([pa.array(used), pa.array(counts[used])], names=["piece", "n"])
+        ids = np.concatenate([np.array(ids, np.int64) for ids in coded])
+        in_words = np.bincount(ids).astype(np.float64)
+        in_texts = np.bincount(ids, np.repeat(batch.column(1).to_numpy(), [len(ids) for ids in coded]))
+        used = np.flatnonzero(in_words)
+        return pa.record_batch([pa.array(used), pa.array(in_words[used]), pa.array(in_texts[used])],
+                               names=["piece", "in_words", "in_texts"])
 
     # at most one row for each piece of the vocabulary
-    pieces_seen = {r.piece: r.n for r in map_batches(words.where("n > 0"), split_words, "piece long, n double").groupBy(
-        "piece").agg(F.sum("n").alias("n")).collect()}
+    pieces_seen = map_batches(words.where("n > 0"), split_words, "piece long, in_words double, in_texts double").groupBy(
+        "piece").agg(F.sum("in_words").alias("in_words"), F.sum("in_texts").alias("in_texts")).collect()
     train = rows.where(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(FOLDS)) != 0).count()
     known = words.where("n > 0").agg(F.count(F.lit(1)).alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias(
         "all")).first()
@@ -132,44 +136,46 @@ def scored(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
     smoothed = math.log10(n_all + SMOOTHING * (distinct + 1))
     end_base = math.log10(train + SMOOTHING) - smoothed
 
-    scores, word_end = piece_scores(pieces_seen, known["distinct"], load_pieces(model))
+    vocabulary = load_pieces(model)
+    text_scores, text_end = piece_scores({r.piece: r.in_texts for r in pieces_seen}, train, vocabulary)
+    word_scores, word_end = piece_scores({r.piece: r.in_words for r in pieces_seen}, known["distinct"], vocabulary)
     new = math.log(max(1, known["distinct"]))
     all_tokens = math.log(max(1, n_all + known["distinct"]))
-    end_mixed = (math.log(train + SMOOTHING) - all_tokens) / math.log(10)
-    end_share = (train + SMOOTHING) / (n_all + 2 * SMOOTHING)
-    end_score, no_end = math.log10(end_share), math.log1p(-end_share)
+    end_score = (math.log(train + SMOOTHING) - all_tokens) / math.log(10)
+    end_pieces = text_end / math.log(10)
 
     def weigh(batch: pa.RecordBatch) -> pa.RecordBatch:
         vocabulary = load_pieces(model)
-        pure, mixed = [], []
+        of_pieces, of_all = [], []
         for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            built = word_end + marginal(" " + word, vocabulary, scores)
-            pure.append((no_end + built) / math.log(10))
-            mixed.append(((add_logs(math.log(n), new + built) if n else new + built) - all_tokens) / math.log(10))
-        return pa.record_batch([batch.column(0), batch.column(1), pa.array(pure, pa.float64()),
-                                pa.array(mixed, pa.float64())], names=["word", "n", "marginal", "mixed"])
+            of_pieces.append(marginal(" " + word, vocabulary, text_scores) / math.log(10))
+            built = word_end + marginal(" " + word, vocabulary, word_scores)
+            of_all.append(((add_logs(math.log(n), new + built) if n else new + built) - all_tokens) / math.log(10))
+        return pa.record_batch([batch.column(0), batch.column(1), pa.array(of_all, pa.float64()),
+                                pa.array(of_pieces, pa.float64())], names=["word", "n", "marginal", "of_pieces"])
 
     spread = words.repartition(max(1, math.ceil(words.count() / TASK_WORDS)))
-    weighed = saved(map_batches(spread, weigh, "word string, n long, marginal double, mixed double"), "word-scores")
+    weighed = saved(map_batches(spread, weigh, "word string, n long, marginal double, of_pieces double"), "word-scores")
     of_blocks = seen.select("block", "word").join(weighed, "word")
 
     def score(key, texts, table):
         place = {w: i for i, w in enumerate(table["word"].cast(pa.binary()).to_pylist())}
         counts = table["n"].to_numpy()
-        base, lattice, mixed = np.log10(counts + SMOOTHING) - smoothed, table["marginal"].to_numpy(), table["mixed"].to_numpy()
+        base = np.log10(counts + SMOOTHING) - smoothed
+        lattice, of_pieces = table["marginal"].to_numpy(), table["of_pieces"].to_numpy()
         out = []
         for doc_id, text in zip(texts["doc_id"].to_pylist(), texts["text"].cast(pa.binary()).to_pylist()):
             words = word_list(text)
             at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
             out.append((held_out(doc_id), len(words) + 1, int((counts[at] > 0).sum()) + (train > 0), n_all,
                         float(base[at].sum()) + end_base, float(lattice[at].sum()) + end_score,
-                        float(mixed[at].sum()) + end_mixed))
+                        float(of_pieces[at].sum()) + end_pieces))
         columns = zip(*out)
         types = (pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())
-        names = ("held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "mixed_score")
+        names = ("held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "piece_score")
         return pa.table({"doc_id": texts["doc_id"]} | {
             n: pa.array(c, t) for n, c, t in zip(names, columns, types)})
 
     return rows.groupBy("block").cogroup(of_blocks.groupBy("block")).applyInArrow(
         score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-               "base_score double, score double, mixed_score double")
+               "base_score double, score double, piece_score double")
