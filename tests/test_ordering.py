@@ -42,3 +42,16 @@ def test_quantiles_equal_the_exact_percentile(spark, accuracy, value):
     want = {r.g: r.q for r in df.groupBy("g").agg(F.percentile("x", fractions).alias("q")).collect()}
     assert got.keys() == want.keys()
     assert all(got[g] == pytest.approx(want[g], rel=1e-12) for g in want)
+
+
+def test_rows_of_a_hot_group_never_meet_in_one_task(spark):
+    rows = spark.range(1000).select(F.lit("all").alias("g"), F.col("id").alias("v"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = with_group_positions(rows, ["g"], ["v"], hot_rows=100)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert joins and all("_bucket" in line for line in joins)
