@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from recspark.operators import retrieval as RT
 from recspark.plans import retrieval as RP
 from recspark.sources.tables import stage_path
 from tests.conftest import data_dir
@@ -38,6 +40,20 @@ def test_ivf_recall_against_exact(spark):
     assert overlap >= 0.8
 
 
+def test_clusters_after_the_nearest_only_list_items_that_can_win(spark):
+    draw = np.random.default_rng(8)
+    vectors = lambda n: [(i, [float(x) for x in v]) for i, v in enumerate(draw.normal(size=(n, 4)))]
+    users = spark.createDataFrame(vectors(20), "user_id long, vec array<float>")
+    items = spark.createDataFrame(vectors(500), "item_id long, vec array<float>")
+    exact = RT.blocked_topk(users, items, 10)
+    found = RT.ivf_topk(users, items, 10, nlist=6, nprobe=6)
+    pairs = lambda rows: sorted((r.user_id, r.rank, r.item_id) for r in rows.collect())
+    assert pairs(found) == pairs(exact)
+    least = exact.where("rank = 10").select("user_id", (F.col("score") - 1e-9).alias("least"))
+    lists = RT._local_lists(users.join(least, "user_id"), items, 10, None, block_rows=50)
+    assert lists.count() == 20 * 10
+
+
 def brute_mmr(cands, vecs, lam=0.7, n=10):
     ids = sorted(cands)
     chosen, out = [], []
