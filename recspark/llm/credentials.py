@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recspark.llm.common import map_batches, saved, texts_of
+from recspark.operators.ordering import group_quantiles
 
 #: Kinds of the fixed patterns, in the order in which equal starts are listed.
 KINDS = ("assign", "access", "hex")
@@ -25,17 +27,17 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{11,}[A-Za-z0-9+/_=-]")
 ALPHABET = 68
 #: Count that a state has of each character it never saw.
 UNSEEN = 1e-6
-#: Labelled values of each kind that the automata learn from, and those that set the least score.
-LEARN_VALUES = 500
-TEST_VALUES = 500
 #: Fewer values don't show a format.
 LEAST_VALUES = 20
 MERGE_ALPHA = 0.05
 LOWEST_SHARE = 0.02
-#: A state with fewer examples says too little to stand for itself or to be compared.
+#: A state that fewer examples reach, or less than one example in ``STATE_SHARE``, says too little to stand for itself.
 LEAST_EXAMPLES = 12
-#: Values beside the labels that show what ordinary long runs look like.
-ORDINARY_VALUES = 5000
+STATE_SHARE = 500
+#: Follows the last character of a value; not in the alphabet.
+END = " "
+#: Characters by which each pass over the values lengthens the prefixes it counts.
+LEVELS = 8
 #: A value must be this many times likelier as a credential. An ordinary run then passes at most once in as many.
 LEAST_ODDS = 10_000
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
@@ -77,6 +79,20 @@ def candidate_spans(text: str, taken: list[tuple]) -> list[tuple[str, int, int,
     return found
 
 
+def fewest_examples(n_values: int) -> int:
+    """How many of ``n_values`` examples must reach a state of the prefix tree for it to stand for itself."""
+    return min(n_values, max(LEAST_EXAMPLES, n_values // STATE_SHARE))
+
+
+def tree_of(values: Sequence[str]) -> dict[str, dict[str, int]]:
+    """The prefixes that enough of ``values`` share, each with the count of every character that follows it."""
+    tree = defaultdict(Counter)
+    for value in values:
+        for at, character in enumerate(value + END):
+            tree[value[:at]][character] += 1
+    return {prefix: after for prefix, after in tree.items() if after.total() >= fewest_examples(len(values))}
+
+
 class Automaton:
     """A probabilistic automaton inferred from examples by merging compatible states of their prefix tree.
 
@@ -85,55 +101,42 @@ class Automaton:
     shortest prefix, as in the ALERGIA algorithm. A state with few examples would pass every such test, so it becomes
     part of the state before it: the random part of a key is one state that follows itself. Characters never seen in
     a state have a small share.
+
+    ``tree`` and :func:`weigh` take counts that were summed elsewhere; otherwise both come from ``values``.
     """
 
-    def __init__(self, values: list[str], alpha: float = MERGE_ALPHA):
-        self.bound = math.sqrt(0.5 * math.log(2 / alpha))
-        self.count, self.final, self.next, self.size = [0], [0], [{}], [{}]
-        for value in values:
-            state = 0
-            for character in value:
-                self.count[state] += 1
-                self.size[state][character] = self.size[state].get(character, 0) + 1
-                if character not in self.next[state]:
-                    self.next[state][character] = len(self.count)
-                    self.count.append(0)
-                    self.final.append(0)
-                    self.next.append({})
-                    self.size.append({})
-                state = self.next[state][character]
-            self.count[state] += 1
-            self.final[state] += 1
-        self.infer()
-
-    def infer(self) -> None:
-        kept = {0: None}
+    def __init__(self, values: Sequence[str] = (), tree: dict[str, dict[str, int]] | None = None):
+        self.bound = math.sqrt(0.5 * math.log(2 / MERGE_ALPHA))
+        self.infer(tree_of(values) if tree is None else tree)
+        self.weigh(Counter(step for value in values for step in self.steps(value)))
+
+    def infer(self, tree: dict[str, dict[str, int]]) -> None:
+        prefixes = sorted(tree, key=lambda prefix: (len(prefix), prefix))
+        place = {prefix: state for state, prefix in enumerate(prefixes)}
+        self.size = [dict(tree[prefix]) for prefix in prefixes]
+        self.count = [sum(after.values()) for after in self.size]
+        self.next = [{c: place[prefix + c] for c in tree[prefix] if prefix + c in place} for prefix in prefixes]
+        kept = {0: 0}
         while edge := next(((k, c) for k in kept for c in sorted(self.next[k]) if self.next[k][c] not in kept), None):
             parent, character = edge
             state = self.next[parent][character]
-            home = parent if self.count[state] < LEAST_EXAMPLES else next(
-                (k for k in kept if self.compatible(k, state)), None)
+            home = next((k for k in kept if self.compatible(k, state)), None)
             if home is None:
-                kept[state] = None
+                kept[state] = len(kept)
             else:
                 self.next[parent][character] = home
                 self.fold(home, state)
-        self.states = list(kept)
-
-    def differ(self, a: int, m: int, b: int, n: int) -> bool:
-        return abs(a / m - b / n) > self.bound * (1 / math.sqrt(m) + 1 / math.sqrt(n))
+        self.next = [{c: kept[state] for c, state in self.next[k].items()} for k in kept]
+        self.states = list(kept.values())
 
     def compatible(self, a: int, b: int) -> bool:
         pairs = [(a, b)]
         while pairs:
             a, b = pairs.pop()
             m, n = self.count[a], self.count[b]
-            if min(m, n) < LEAST_EXAMPLES:
-                continue
-            if self.differ(self.final[a], m, self.final[b], n):
-                return False
+            most = self.bound * (1 / math.sqrt(m) + 1 / math.sqrt(n))
             for character in self.size[a].keys() | self.size[b].keys():
-                if self.differ(self.size[a].get(character, 0), m, self.size[b].get(character, 0), n):
+                if abs(self.size[a].get(character, 0) / m - self.size[b].get(character, 0) / n) > most:
                     return False
                 if character in self.next[a] and character in self.next[b]:
                     pairs.append((self.next[a][character], self.next[b][character]))
@@ -145,71 +148,161 @@ class Automaton:
         while pairs:
             a, b = pairs.pop()
             self.count[a] += self.count[b]
-            self.final[a] += self.final[b]
+            for character, n in self.size[b].items():
+                self.size[a][character] = self.size[a].get(character, 0) + n
             for character, state in self.next[b].items():
-                self.size[a][character] = self.size[a].get(character, 0) + self.size[b][character]
                 if character in self.next[a]:
                     pairs.append((self.next[a][character], state))
                 else:
                     self.next[a][character] = state
 
+    def steps(self, value: str) -> Iterator[tuple[int, str]]:
+        """Each state that ``value`` passes, with the character that follows there."""
+        state = 0
+        for character in value + END:
+            yield state, character
+            state = self.next[state].get(character, state)
+
+    def weigh(self, counts: dict[tuple[int, str], int]) -> None:
+        """Set how often the examples take each of their :func:`steps`."""
+        self.size = [{} for _ in self.states]
+        for (state, character), n in counts.items():
+            self.size[state][character] = n
+        self.count = [sum(after.values()) for after in self.size]
+        self.logs = [{c: self.log_share(n, total) for c, n in after.items()}
+                     for after, total in zip(self.size, self.count)]
+        self.unseen = [self.log_share(0, total) for total in self.count]
+
+    @staticmethod
+    def log_share(n: int, total: int) -> float:
+        return math.log((n + UNSEEN) / (total + UNSEEN * ALPHABET))
+
     def score(self, value: str) -> float:
         """The natural log probability of the characters and the end of ``value``."""
         state, total = 0, 0.0
-        for character in value:
-            total += math.log((self.size[state].get(character, 0) + UNSEEN) / (self.count[state] + UNSEEN * ALPHABET))
+        for character in value + END:
+            total += self.logs[state].get(character, self.unseen[state])
             state = self.next[state].get(character, state)
-        return total + math.log((self.final[state] + UNSEEN) / (self.count[state] + UNSEEN * ALPHABET))
+        return total
 
     def likelihood(self, value: str) -> float:
         """:func:`score` for each character, so that long and short values compare."""
         return self.score(value) / (len(value) + 1)
 
+    def likelihood_without(self, value: str) -> float:
+        """The :func:`likelihood` that the example ``value`` has by the counts of all other examples."""
+        own = Counter(self.steps(value))
+        passed = Counter()
+        for (state, _), n in own.items():
+            passed[state] += n
+        return sum(n * self.log_share(self.size[state][character] - n, self.count[state] - passed[state])
+                   for (state, character), n in own.items()) / (len(value) + 1)
+
 
 class OrdinaryRuns:
-    """How probable a run of characters is in ordinary text, each character given the one before."""
+    """How probable a run of characters is in ordinary text, each character given the one before.
+
+    ``pairs`` takes counts that were summed elsewhere; otherwise they come from ``values``.
+    """
 
-    def __init__(self, values: list[str]):
-        self.pairs = Counter(pair for value in values for pair in zip(" " + value, value + " "))
+    def __init__(self, values: Sequence[str] = (), pairs: dict[tuple[str, str], int] | None = None):
+        self.pairs = Counter(pair for value in values for pair in self.steps(value)) if pairs is None else Counter(pairs)
         self.before = Counter()
         for (first, _), n in self.pairs.items():
             self.before[first] += n
 
+    @staticmethod
+    def steps(value: str) -> Iterator[tuple[str, str]]:
+        return zip(END + value, value + END)
+
     def score(self, value: str) -> float:
-        return sum(math.log((self.pairs[first, second] + 1) / (self.before[first] + ALPHABET))
-                   for first, second in zip(" " + value, value + " "))
+        return sum(math.log((self.pairs[step] + 1) / (self.before[step[0]] + ALPHABET)) for step in self.steps(value))
+
+
+def tallied(values: DataFrame, steps: Callable[[int, str], Iterable[tuple]]) -> DataFrame:
+    """Count the steps ``(place, character)`` of all ``(format, value)``, as ``(format, place, character, n)``."""
+
+    def tally(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+        counts = Counter((number, *step) for number, value in zip(*(column.to_pylist() for column in batch.columns))
+                         for step in steps(number, value))
+        if not counts:
+            return None
+        numbers, places, characters = zip(*counts)
+        return pa.record_batch([pa.array(numbers, pa.int32()), pa.array(map(str, places), pa.string()),
+                                pa.array(characters, pa.string()), pa.array(counts.values(), pa.int64())],
+                               names=["format", "place", "character", "n"])
+
+    return map_batches(values, tally, "format int, place string, character string, n long").groupBy(
+        "format", "place", "character").agg(F.sum("n").alias("n"))
+
 
+def ordinary_runs(values: DataFrame) -> OrdinaryRuns:
+    """Learn from every distinct ``value``."""
+    rows = tallied(values.select(F.lit(0).alias("format"), "value").distinct(),
+                   lambda _, value: OrdinaryRuns.steps(value)).collect()
+    return OrdinaryRuns(pairs={(r.place, r.character): r.n for r in rows})
 
-def sampled(values: DataFrame, limit: int) -> list[str]:
-    """Up to ``limit`` distinct values, taken in the order of their hash."""
-    return [r.value for r in values.select("value").distinct().orderBy(F.xxhash64("value"), "value").limit(limit).collect()]
+
+def prefix_trees(values: DataFrame, n_values: list[int]) -> list[dict[str, dict[str, int]]]:
+    """:func:`tree_of` the values of each format in ``(format, value)``.
+
+    Each pass lengthens the prefixes that enough values share. Their number depends on ``STATE_SHARE`` and not on
+    the number of values.
+    """
+    least = [fewest_examples(n) for n in n_values]
+    trees = [{} for _ in least]
+    depth, open_ = 0, {(number, "") for number in range(len(least))}
+    while open_:
+
+        def steps(number: int, value: str) -> Iterator[tuple[str, str]]:
+            if (number, value[:depth]) in open_:
+                for at, character in enumerate((value + END)[depth:depth + LEVELS], depth):
+                    yield value[:at], character
+
+        shared = tallied(values, steps).groupBy("format", "place").agg(
+            F.sum("n").alias("n"), F.collect_list(F.struct("character", "n")).alias("after")).where(
+            F.col("n") >= F.get(F.array(*map(F.lit, least)), F.col("format")))
+        found = shared.collect()
+        for r in found:
+            trees[r.format][r.place] = dict(map(tuple, r.after))
+        depth += LEVELS
+        open_ = {(r.format, r.place + character) for r in found if len(r.place) == depth - 1
+                 for character, n in r.after if character != END and n >= least[r.format]}
+    return trees
 
 
 def learn_formats(values: DataFrame) -> list[tuple[Automaton, float]]:
     """Automata for the kinds of the labelled ``(kind, value)``, each with the least likelihood of its format.
 
-    Each learns from at most 500 values of a kind, taken in the order of their hash; the least likelihood is the lowest
-    fiftieth of up to 500 others. Kinds with fewer than 20 values share an automaton, which also learns from the
-    other kinds if these values are still too few. Fewer than 20 values in all teach nothing.
+    Each learns from all distinct values of a kind. The least likelihood is the lowest fiftieth of these values, each
+    judged by the others. Kinds with fewer than 20 values share an automaton, which also learns from the other kinds
+    if these values are still too few. Fewer than 20 values in all teach nothing.
     """
-    groups, rare = [], []
-    for kind in KINDS:
-        rows = sampled(values.where(F.col("kind") == kind).select(F.rtrim(F.col("value"), F.lit(".")).alias("value")),
-                       LEARN_VALUES + TEST_VALUES)
-        if len(rows) < LEAST_VALUES:
-            rare += rows
-        else:
-            groups.append(rows)
-    if rare:
-        groups.append(rare if len(rare) >= LEAST_VALUES else rare + [value for rows in groups for value in rows])
-    formats = []
-    for rows in groups:
-        if len(rows) < LEAST_VALUES:
-            continue
-        automaton = Automaton(rows[::2])
-        scores = sorted(automaton.likelihood(v) for v in rows[1::2])
-        formats.append((automaton, scores[int(LOWEST_SHARE * len(scores))]))
-    return formats
+    labelled = saved(values.select("kind", F.rtrim(F.col("value"), F.lit(".")).alias("value")).distinct(), "labelled")
+    n_values = {r.kind: r["count"] for r in labelled.groupBy("kind").count().collect()}
+    formats = [[kind] for kind in KINDS if n_values.get(kind, 0) >= LEAST_VALUES]
+    if rare := [kind for kind in KINDS if 0 < n_values.get(kind, 0) < LEAST_VALUES]:
+        formats.append(rare if sum(n_values[kind] for kind in rare) >= LEAST_VALUES else list(n_values))
+    sizes = [sum(n_values[kind] for kind in kinds) for kinds in formats]
+    if not sizes or max(sizes) < LEAST_VALUES:
+        return []
+    numbers = F.array_compact(F.array(*[F.when(F.col("kind").isin(kinds), i) for i, kinds in enumerate(formats)]))
+    examples = labelled.select(F.explode(numbers).alias("format"), "value")
+    automata = [Automaton(tree=tree) for tree in prefix_trees(examples, sizes)]
+    counts = [{} for _ in automata]
+    for r in tallied(examples, lambda number, value: automata[number].steps(value)).collect():
+        counts[r.format][int(r.place), r.character] = r.n
+    for automaton, steps in zip(automata, counts):
+        automaton.weigh(steps)
+
+    def judge(batch: pa.RecordBatch) -> pa.RecordBatch:
+        scores = [automata[number].likelihood_without(value)
+                  for number, value in zip(*(column.to_pylist() for column in batch.columns))]
+        return pa.record_batch([batch.column(0), pa.array(scores, pa.float64())], names=["format", "score"])
+
+    lowest = group_quantiles(saved(map_batches(examples, judge, "format int, score double"), "likelihoods"),
+                             "format", "score", [LOWEST_SHARE])
+    return [(automata[r.format], r.quantiles[0]) for r in lowest.orderBy("format").collect()]
 
 
 def is_credential(value: str, formats: list[tuple[Automaton, float]], ordinary: OrdinaryRuns) -> bool:
@@ -245,7 +338,7 @@ def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     id_type = rows.schema["doc_id"].dataType.simpleString()
     found = saved(map_batches(rows, scan, f"doc_id {id_type}, fixed array<{SPAN}>, open array<{SPAN}>"), "secrets")
     formats = learn_formats(found.select(F.inline("fixed")))
-    ordinary = OrdinaryRuns(sampled(found.select(F.inline("open")), ORDINARY_VALUES))
+    ordinary = ordinary_runs(found.select(F.inline("open")))
 
     def judge(batch: pa.RecordBatch) -> pa.RecordBatch:
         kept = [[s for s in spans if is_credential(s["value"], formats, ordinary)] for spans in batch.column(2).to_pylist()]
