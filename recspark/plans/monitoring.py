@@ -16,6 +16,8 @@ BASELINE_END = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
 CURRENT_START = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
 COHORT_SPLIT = dt.datetime(2025, 4, 14, tzinfo=dt.timezone.utc)
 WATCH_FEATURES = ["watch_ratio", "play_duration", "video_duration"]
+#: User features that are sums of doubles; the order of the rows decides their last digits.
+AVERAGED_FEATURES = ["avg_watch_ratio", "std_watch_ratio", "positive_rate"]
 
 
 def _epoch(t: dt.datetime) -> int:
@@ -54,8 +56,11 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_drift(spark: SparkSession, data_dir: str, split: dt.datetime = COHORT_SPLIT) -> DataFrame:
-    """Drift of watch user features between users served early and users served late."""
-    users = W.user_feature_table(spark, data_dir)
+    """Drift of watch user features between users served early and users served late.
+
+    Averages are read to 13 places, so that a user whose average lies on an edge is always inside it.
+    """
+    users = W.user_feature_table(spark, data_dir).withColumns({c: F.round(c, 13) for c in AVERAGED_FEATURES})
     imps = read_table(spark, data_dir, "impressions").select("user_id", "served_at")
     early = F.unix_micros("served_at") < F.lit(_epoch(split) * 1_000_000)
     base_users = imps.where(early).select("user_id").distinct()
@@ -145,7 +150,8 @@ FROM sh JOIN rng USING (f) GROUP BY f, bn, cn"""
 def _cohort_sql() -> str:
     from recspark.plans.watch import WATCH_USER_FEATURES_SQL
     cols = [c for c in W.USER_FEATURE_COLUMNS if c != "user_id"]
-    ctes = f"""uf AS ({WATCH_USER_FEATURES_SQL}),
+    rounded = ", ".join(f"round({c}, 13) AS {c}" for c in AVERAGED_FEATURES)
+    ctes = f"""uf AS (SELECT * REPLACE ({rounded}) FROM ({WATCH_USER_FEATURES_SQL})),
 base_u AS (SELECT * FROM uf WHERE user_id IN (SELECT user_id FROM impressions WHERE served_at < TIMESTAMPTZ '2025-04-14 00:00:00+00')),
 cur_u AS (SELECT * FROM uf WHERE user_id IN (SELECT user_id FROM impressions WHERE served_at >= TIMESTAMPTZ '2025-04-14 00:00:00+00')),
 vals AS (

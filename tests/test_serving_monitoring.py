@@ -43,6 +43,21 @@ def test_cohort_drift(spark, tmp_path):
     assert assert_same(got, f"SELECT * FROM ({MO.COHORT_DRIFT_SQL}) WHERE feature != 'std_watch_ratio'", str(tmp_path)) > 5
 
 
+def test_average_on_the_outer_edge_is_in_range(spark, tmp_path):
+    """0.1 + 0.1 + 0.1 is a little over 0.3 in doubles, in any order, so user 6 has an average just over the edge 0.03."""
+    tables = {
+        "watch_log": """SELECT u AS user_id, v AS video_id, 10::BIGINT AS play_duration, 100::BIGINT AS video_duration,
+                               1.7e9::DOUBLE AS epoch_time, (CASE WHEN u = 6 AND v < 3 THEN 0.1 ELSE 0 END)::DOUBLE AS watch_ratio,
+                               u * 10 + v AS row_no FROM range(1, 7) a(u), range(10) b(v)""",
+        "viewer_profiles": "SELECT u AS user_id, 1.0::DOUBLE AS device_score FROM range(1, 7) a(u)",
+        "impressions": """SELECT u AS user_id, t AS served_at FROM range(1, 7) a(u),
+                          (VALUES (TIMESTAMPTZ '2025-04-01 00:00:00+00'), (TIMESTAMPTZ '2025-04-20 00:00:00+00')) b(t)"""}
+    for name, sql in tables.items():
+        duckdb.execute(f"COPY ({sql}) TO '{tmp_path}/{name}.parquet' (FORMAT parquet)")
+    row = MO.cohort_drift(spark, str(tmp_path)).where("feature = 'avg_watch_ratio'").first()
+    assert (row.base_n, row.cur_n, row.out_of_range, row.psi) == (6, 6, 0, 0.0)
+
+
 def test_features_to_retrain(spark):
     # made-up drift figures
     report = with_status(spark.createDataFrame([("a", 0.05), ("b", 0.15), ("c", 0.2), ("d", None)],
